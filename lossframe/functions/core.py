@@ -94,7 +94,8 @@ def is_live_version(scd_start: Column, scd_end: Column, retired: Column, state:
 
 def date_key_to_date(key: Column) -> Column:
     """``yyyyMMdd`` integer key to a date; null when the key is not a valid date."""
-    return F.try_to_date(F.lpad(key.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    eight_digits = key.between(10000101, 99991231)
+    return F.when(eight_digits, F.try_to_date(key.cast("string"), "yyyyMMdd"))
 
 
 def concat_strict(*parts: Column) -> Column:
