@@ -202,3 +202,20 @@ def excess_layer(x: Column, t: Column) -> Column:
 
 def series_window(partition: list[str] = SERIES, order: list[str] = (DAY,)) -> Window:
     return Window.partitionBy(*partition).orderBy(*order)
+
+
+def counts_from_lags(x_nz: Column, prev_x_nz: Column, closed: Column, prev_closed: Column,
+                     first_day_reserve: Column) -> dict:
+    """INCN, SACN and SANN from a basis and its previous-row values (null on a series'
+    first row).  Same rules as :func:`count_movements`, for callers that compute every lag
+    once in a single projection."""
+    first = prev_x_nz.isNull()
+    ind = F.when(x_nz, 1).otherwise(0)
+    pind = F.when(prev_x_nz, 1).otherwise(0)
+    s = F.when(x_nz & closed, 1).otherwise(0)
+    ps = F.when(first, 0).when(prev_x_nz & prev_closed, 1).otherwise(0)
+    sann = (F.when(first & ~x_nz & closed & first_day_reserve, 1)
+            .when(~first & ~x_nz & prev_x_nz & closed, 1)
+            .when(~first & x_nz & ~prev_x_nz & prev_closed, -1)
+            .otherwise(0))
+    return {"incn": (ind - pind).cast("int"), "sacn": (s - ps).cast("int"), "sann": sann.cast("int")}
