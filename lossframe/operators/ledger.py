@@ -204,18 +204,20 @@ def series_window(partition: list[str] = SERIES, order: list[str] = (DAY,)) -> W
     return Window.partitionBy(*partition).orderBy(*order)
 
 
-def counts_from_lags(x_nz: Column, prev_x_nz: Column, closed: Column, prev_closed: Column,
-                     first_day_reserve: Column) -> dict:
-    """INCN, SACN and SANN from a basis and its previous-row values (null on a series'
-    first row).  Same rules as :func:`count_movements`, for callers that compute every lag
-    once in a single projection."""
-    first = prev_x_nz.isNull()
-    ind = F.when(x_nz, 1).otherwise(0)
-    pind = F.when(prev_x_nz, 1).otherwise(0)
-    s = F.when(x_nz & closed, 1).otherwise(0)
-    ps = F.when(first, 0).when(prev_x_nz & prev_closed, 1).otherwise(0)
-    sann = (F.when(first & ~x_nz & closed & first_day_reserve, 1)
-            .when(~first & ~x_nz & prev_x_nz & closed, 1)
-            .when(~first & x_nz & ~prev_x_nz & prev_closed, -1)
-            .otherwise(0))
-    return {"incn": (ind - pind).cast("int"), "sacn": (s - ps).cast("int"), "sann": sann.cast("int")}
+def counts_sql(x: str, px: str, closed: str, pclosed: str, first_day_reserve: str) -> dict[str, str]:
+    """INCN, SACN and SANN as SQL expressions over a basis ``x`` and its previous-row value
+    ``px`` (null on a series' first row), closed tests and the first-day reserve test.
+
+    Same rules as :func:`count_movements`; used where many measures are projected at once
+    and every lag is already a column.
+    """
+    first = f"({px}) IS NULL"
+    nz, pnz = f"(({x}) <> 0)", f"(({px}) <> 0)"
+    return {
+        "incn": f"CAST((CASE WHEN {nz} THEN 1 ELSE 0 END) - (CASE WHEN {first} THEN 0 WHEN {pnz} THEN 1 ELSE 0 END) AS INT)",
+        "sacn": (f"CAST((CASE WHEN {nz} AND ({closed}) THEN 1 ELSE 0 END) - "
+                 f"(CASE WHEN {first} THEN 0 WHEN {pnz} AND ({pclosed}) THEN 1 ELSE 0 END) AS INT)"),
+        "sann": (f"CAST(CASE WHEN {first} AND NOT {nz} AND ({closed}) AND ({first_day_reserve}) THEN 1 "
+                 f"WHEN NOT {first} AND NOT {nz} AND {pnz} AND ({closed}) THEN 1 "
+                 f"WHEN NOT {first} AND {nz} AND NOT {pnz} AND ({pclosed}) THEN -1 ELSE 0 END AS INT)"),
+    }
