@@ -205,13 +205,16 @@ def decline_rule_frequency_of(t: Tables) -> DataFrame:
              .select("quote_reference", "rule_group_id").distinct()
              .join(rules, F.col("rule_group_id") == F.col("_g"))
              .select("quote_reference", "rule_code").distinct())
-    per_rule = pairs.groupBy("rule_code").agg(F.count(F.lit(1)).alias("quotes"))
-    # The number of declined quotes is a scalar: a one-row aggregate joined on a constant.
-    total = pairs.agg(F.countDistinct("quote_reference").alias("_total")).withColumn("_one", F.lit(1))
+    # One rollup gives the distinct declined quotes per rule and over all rules.  Its
+    # result has one row per rule code plus the total, bounded by the fixed-size rule
+    # lookup, so the total is spread to the rule rows with a window over that small set.
+    counts = pairs.rollup("rule_code").agg(F.countDistinct("quote_reference").alias("quotes"),
+                                           F.grouping_id().alias("_level"))
+    total = F.max(F.when(F.col("_level") == 1, F.col("quotes"))).over(Window.partitionBy())
+    per_rule = counts.withColumn("_total", total).where(F.col("_level") == 0)
     desc = F.broadcast(t.uw_rule_group.groupBy(F.col("rule_code").alias("_rc"))
                        .agg(F.min("rule_description").alias("rule_description")))
-    return (per_rule.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .join(desc, F.col("rule_code") == F.col("_rc"), "left")
+    return (per_rule.join(desc, F.col("rule_code") == F.col("_rc"), "left")
             .select("rule_code", "rule_description", "quotes",
                     (F.col("quotes") / F.col("_total")).alias("share")))
 
