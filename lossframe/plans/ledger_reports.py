@@ -143,7 +143,9 @@ def chain_ladder_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) ->
     lines, last_year = _factor_inputs(claim_txn, cal_day, as_of, filter_years=False)
     tri = annual_cumulative(lines, last_year, {"c": F.col("inc")})
     f = _factors(tri, last_year)
-    first_year = lines.groupBy("book").agg(F.min("loss_year").alias("i0"))
+    # The earliest loss year of a book that has any year up to last_year is in the
+    # triangle already, so it is read from the small aggregate rather than the ledger.
+    first_year = tri.groupBy("book").agg(F.min("loss_year").alias("i0"))
     # Tail products of the factors, k .. last_year - i0, with missing factors as 1.  The
     # list per book holds one entry per development year, so it stays small.
     ks = first_year.withColumn("dev_year", F.explode(F.sequence(
