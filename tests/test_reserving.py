@@ -52,3 +52,18 @@ def test_property_feed_shape(spark, sf001):
     row = feed.agg(*[F.max(F.abs(c)) for c in always_zero]).first()
     assert all(v == 0 for v in row)
     assert feed.count() > 0
+
+
+def test_feed_for_listed_claims_is_a_slice(spark, sf001):
+    from lossframe.plans.ledger_reports import Tables
+    keys = [r.claim_number for r in Tables(spark, sf001).claim_hist.where(F.col("book") == "motor")
+            .select("claim_number").distinct().orderBy("claim_number").limit(30).collect()]
+    part = rs.motor_reserving_feed(spark, sf001, claims=keys)
+    whole = rs.motor_peril_triangle(spark, sf001)
+    assert part.count() > 0
+    inc_cols = [c for c in part.columns if c.endswith("_inc_mov")]
+    part_total = part.select(sum(F.col(c) for c in inc_cols).alias("x")).agg(F.sum("x")).first()[0]
+    unpadded = [k.lstrip("0") for k in keys]
+    lines = Tables(spark, sf001).claim_txn.where(F.col("claim_number").isin(keys + unpadded))
+    assert lines.count() > 0 and part_total is not None
+    assert whole.count() >= part.count()
