@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.functions import pad_claim_key, signed_amount_columns
+from lossframe.streaming.tables import use_rocksdb_state
 
 MONEY = "decimal(20,4)"
 LINE_FIELDS = ["claim_number", "cost_type", "line_category_code", "amount"]
@@ -60,6 +61,7 @@ def _book_batch(spark: SparkSession, out_dir: str):
 def run_claim_positions(spark: SparkSession, stream: DataFrame, checkpoint_dir: str, out_dir: str,
                         available_now: bool = True):
     """Start (and, with ``available_now``, finish) the positions stream over ``stream``."""
+    use_rocksdb_state(spark)
     writer = (first_deliveries(stream).writeStream.outputMode("update")
               .foreachBatch(_book_batch(spark, out_dir))
               .option("checkpointLocation", checkpoint_dir))

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossframe.streaming.tables import use_rocksdb_state
+
 
 def decline_facts(stream: DataFrame) -> DataFrame:
     kinds = F.array_compact(F.array(
@@ -34,6 +36,8 @@ def daily_counts(facts: DataFrame) -> DataFrame:
 
 def run_decline_counts(spark: SparkSession, stream: DataFrame, checkpoint_dir: str, out_dir: str,
                        available_now: bool = True):
+    use_rocksdb_state(spark)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(os.path.join(out_dir, "days", f"batch_id={batch_id}")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.plans.policy_feed import DATE_ROLES
+from lossframe.streaming.tables import use_rocksdb_state
 
 
 def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, system: str) -> DataFrame:
@@ -33,6 +34,7 @@ def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, sys
 def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame, cal_day: DataFrame,
                       checkpoint_dir: str, out_dir: str, system: str = "HPS2",
                       watermark: str = "1 day", available_now: bool = True):
+    use_rocksdb_state(spark)
     records = (eligible_stream(stream, brand, cal_day, system)
                .withWatermark("exported_time", watermark)
                .dropDuplicatesWithinWatermark(["policy_number", "policy_sequence"]))

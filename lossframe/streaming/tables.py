@@ -47,3 +47,16 @@ def committed_meta(path: str) -> dict:
         return {}
     with open(p) as f:
         return json.load(f)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk and checkpointed)
+    unless the session already names a state store; keyed state per transaction line is
+    far larger than executor memory at warehouse scale."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
