@@ -1,9 +1,7 @@
 """Policy feed building blocks against their SQL statements, and the feed layouts."""
 
-import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lossframe.plans import policy_feed as pf
 from lossframe.plans import reference_sql
