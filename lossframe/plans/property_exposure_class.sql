@@ -2,7 +2,7 @@ WITH ch AS (SELECT DISTINCT * FROM claim_hist WHERE book = 'property' AND retire
       AND scd_start < TIMESTAMP '2026-07-01 00:00:00' AND scd_end >= TIMESTAMP '2026-07-01 00:00:00'),
 ex AS (SELECT * FROM exposure_hist WHERE retired_flag = 0 AND exposure_state IS NOT NULL AND exposure_state <> 'Draft'
       AND scd_start < TIMESTAMP '2026-07-01 00:00:00' AND scd_end >= TIMESTAMP '2026-07-01 00:00:00')
-SELECT DISTINCT ch.claim_number, ex.exposure_order, ch.claim_state, ex.exposure_state,
+SELECT ch.claim_number, ex.exposure_order, ch.claim_state, ex.exposure_state,
        CASE WHEN ch.loss_cause_description = 'Liability' THEN 'GL'
             WHEN ch.loss_cause_description = 'Personal Accident/Assault' THEN 'PA'
             WHEN upper(ex.coverage_sub_type) LIKE '%FINANCIAL LOSS%' THEN 'PecL'
