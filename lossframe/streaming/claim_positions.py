@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.functions import pad_claim_key, signed_amount_columns
-from lossframe.streaming.tables import use_rocksdb_state
+from lossframe.streaming.tables import (commit_new_version, committed_meta, read_committed,
+                                        use_rocksdb_state)
 
 MONEY = "decimal(20,4)"
 LINE_FIELDS = ["claim_number", "cost_type", "line_category_code", "amount"]
@@ -71,9 +72,42 @@ def run_claim_positions(spark: SparkSession, stream: DataFrame, checkpoint_dir:
     return query
 
 
+def _merge(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("claim_key")
+            .agg(F.sum("paid").cast(MONEY).alias("paid"), F.sum("outstanding").cast(MONEY).alias("outstanding"),
+                 F.sum("lines").alias("lines"), F.max("last_loaded").alias("last_loaded")))
+
+
+def _parts_after_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The compacted snapshot (if any) plus the deltas of batches it does not cover."""
+    snap_dir = os.path.join(out_dir, "snapshot")
+    covered = committed_meta(snap_dir).get("through_batch", -1)
+    cols = ["claim_key", "paid", "outstanding", "lines", "last_loaded"]
+    deltas = spark.read.parquet(os.path.join(out_dir, "deltas")).where(F.col("batch_id") > covered)
+    snapshot = read_committed(spark, snap_dir)
+    parts = deltas.select(*cols)
+    return parts if snapshot is None else snapshot.select(*cols).unionByName(parts)
+
+
+def compact_positions(spark: SparkSession, out_dir: str) -> int:
+    """Fold every committed delta into a new snapshot version and return the last batch id
+    it covers.  Readers then merge the snapshot with newer deltas only; a stop before the
+    commit leaves the previous snapshot in force."""
+    snap_dir, deltas_dir = os.path.join(out_dir, "snapshot"), os.path.join(out_dir, "deltas")
+    through = int(spark.read.parquet(os.path.join(out_dir, "marks")).agg(F.max("batch_id")).first()[0])
+    covered = committed_meta(snap_dir).get("through_batch", -1)
+    cols = ["claim_key", "paid", "outstanding", "lines", "last_loaded"]
+    new = (spark.read.parquet(deltas_dir)
+           .where((F.col("batch_id") > covered) & (F.col("batch_id") <= through)).select(*cols))
+    snapshot = read_committed(spark, snap_dir)
+    base = new if snapshot is None else snapshot.select(*cols).unionByName(new)
+    commit_new_version(_merge(base), snap_dir, {"through_batch": through})
+    return through
+
+
 def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published positions: the delta log merged per claim."""
-    deltas = spark.read.parquet(os.path.join(out_dir, "deltas"))
+    """The published positions: the compacted snapshot merged with newer deltas per claim."""
+    deltas = _parts_after_snapshot(spark, out_dir)
     return (deltas.groupBy("claim_key")
             .agg(F.sum("paid").cast(MONEY).alias("paid"), F.sum("outstanding").cast(MONEY).alias("outstanding"),
                  F.sum("lines").alias("lines"), F.max("last_loaded").alias("last_loaded"))

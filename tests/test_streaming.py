@@ -46,6 +46,10 @@ def test_claim_positions_stream_matches_batch(spark, sf0001):
     got = claim_positions.read_positions(spark, out)
     want = claim_positions.claim_positions_batch(t.claim_txn)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+    # Compacting the delta log into a snapshot (twice) leaves the published table unchanged.
+    claim_positions.compact_positions(spark, out)
+    claim_positions.compact_positions(spark, out)
+    assert sorted(rows_of_spark(claim_positions.read_positions(spark, out))) == sorted(rows_of_spark(want))
 
 
 def test_decline_counts_stream_matches_batch(spark, sf0001):
