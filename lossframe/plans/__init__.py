@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str, package: str | None = None) -> str:
+def result_sql(name: str, package: str | None = None) -> str:
     """The SQL statement that states the result of job ``name`` over the raw tables, read
     from ``<name>.sql`` in ``package`` (this package by default)."""
     return resources.files(package or __package__).joinpath(f"{name}.sql").read_text()

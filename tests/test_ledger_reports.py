@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossframe.plans import ledger_reports as lr
-from lossframe.plans import reference_sql
+from lossframe.plans import result_sql
 from tests.oracle import assert_same_rows, duck
 
 EXACT = {
@@ -33,14 +33,14 @@ APPROX = {
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_report_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), reference_sql(name))
+    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), result_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(APPROX))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_float_report_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(APPROX[name](spark, data_dir), duck(data_dir), reference_sql(name),
+    assert_same_rows(APPROX[name](spark, data_dir), duck(data_dir), result_sql(name),
                      float_tol=1e-9)
 
 

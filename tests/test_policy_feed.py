@@ -4,7 +4,7 @@
 import pytest
 
 from lossframe.plans import policy_feed as pf
-from lossframe.plans import reference_sql
+from lossframe.plans import result_sql
 from tests.oracle import assert_same_rows, duck
 
 EXACT = {
@@ -25,7 +25,7 @@ EXACT = {
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_policy_block_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), reference_sql(name))
+    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), result_sql(name))
 
 
 @pytest.mark.parametrize("version,width", [(1, 53), (2, 51)])

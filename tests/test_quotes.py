@@ -3,7 +3,7 @@
 import pytest
 
 from lossframe.plans import quotes as qs
-from lossframe.plans import reference_sql
+from lossframe.plans import result_sql
 from tests.oracle import assert_same_rows, duck
 
 EXACT = {
@@ -28,14 +28,14 @@ FLOAT = {
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_quote_report_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), reference_sql(name))
+    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), result_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(FLOAT))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_quote_rates_match_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(FLOAT[name](spark, data_dir), duck(data_dir), reference_sql(name), float_tol=1e-9)
+    assert_same_rows(FLOAT[name](spark, data_dir), duck(data_dir), result_sql(name), float_tol=1e-9)
 
 
 def test_rule_agreement_is_consistent(spark, sf001):

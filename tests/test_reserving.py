@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lossframe.plans import reference_sql
+from lossframe.plans import result_sql
 from lossframe.plans import reserving as rs
 from tests.oracle import assert_same_rows, duck
 
@@ -25,7 +25,7 @@ EXACT = {
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_reserving_block_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), reference_sql(name))
+    assert_same_rows(EXACT[name](spark, data_dir), duck(data_dir), result_sql(name))
 
 
 def test_motor_feed_shape_and_totals(spark, sf001):

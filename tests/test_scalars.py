@@ -2,7 +2,7 @@
 
 import pytest
 
-from lossframe.plans import reference_sql
+from lossframe.plans import result_sql
 from lossframe.plans import scalars
 from tests.oracle import assert_same_rows, duck
 
@@ -13,7 +13,7 @@ NAMES = ["scalar_string", "scalar_date", "scalar_math", "scalar_null", "scalar_c
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_scalar_family_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(getattr(scalars, name)(spark, data_dir), duck(data_dir), reference_sql(name))
+    assert_same_rows(getattr(scalars, name)(spark, data_dir), duck(data_dir), result_sql(name))
 
 
 def test_half_away_from_zero(spark):
