@@ -1,5 +1,6 @@
 """File sinks and sources for feeds, extracts and intermediate tables.
 
+Writers never replace existing output unless the caller passes ``mode="overwrite"``.
 The writers keep text exactly as computed: a single space stays a single space, an empty
 string stays empty (not quoted), and NULL is written as empty text.  Readers bind extract
 columns by position to an explicit schema so identifiers such as ``007`` keep their zeros.
@@ -29,7 +30,7 @@ def _writer(df: DataFrame, single_file: bool):
 
 
 def write_feed_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """Comma-separated feed file: ``"`` quoting, ``.`` decimals and ISO dates."""
     (_writer(df, single_file).mode(mode).options(**_TEXT_OPTIONS)
      .option("header", str(header).lower()).option("sep", ",").option("quote", '"')
@@ -37,19 +38,19 @@ def write_feed_csv(df: DataFrame, path: str, header: bool = True, single_file: b
 
 
 def write_tsv(df: DataFrame, path: str, header: bool = True, line_sep: str = "\n",
-              single_file: bool = False, mode: str = "overwrite") -> None:
+              single_file: bool = False, mode: str = "errorifexists") -> None:
     """Tab-separated extract; ``line_sep="\\r\\n"`` gives the CRLF endings of the reports."""
     (_writer(df, single_file).mode(mode).options(**_TEXT_OPTIONS)
      .option("header", str(header).lower()).option("sep", "\t").option("lineSep", line_sep)
      .csv(path))
 
 
-def write_key_list(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_key_list(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One-column text file with a header, reusable as a run filter."""
     write_tsv(df, path, header=True, mode=mode)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Persist an intermediate or final table as Parquet."""
     writer = df.write.mode(mode)

@@ -8,8 +8,6 @@ idempotent: reapplying a batch selects the same best version and adds no new ids
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ def best_versions(versions: DataFrame) -> DataFrame:
 
 def merge_claim_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge one batch of claim_hist rows into the table and return the committed table."""
-    cur_dir, ids_dir = os.path.join(table_dir, "current"), os.path.join(table_dir, "version_ids")
+    cur_dir, ids_dir = f"{table_dir}/current", f"{table_dir}/version_ids"
     fresh = _version_id(batch.where(F.col("retired_flag") == 0).distinct())
     current = read_committed(spark, cur_dir)
     ids_now = read_committed(spark, ids_dir)
@@ -49,11 +47,11 @@ def merge_claim_batch(spark: SparkSession, batch: DataFrame, table_dir: str) ->
     if ids_now is not None:
         ids = ids.unionByName(ids_now)
     ids = ids.distinct()
-    commit_new_version(ids, ids_dir)
+    commit_new_version(spark, ids, ids_dir)
     ids = read_committed(spark, ids_dir)
     counts = ids.groupBy("claim_number").agg(F.count(F.lit(1)).cast("int").alias("versions"))
     table = best_versions(candidates).join(counts, "claim_number")
-    commit_new_version(table, cur_dir)
+    commit_new_version(spark, table, cur_dir)
     return read_committed(spark, cur_dir)
 
 

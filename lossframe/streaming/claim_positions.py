@@ -5,20 +5,20 @@ late a re-delivery arrives.  A keyed streaming aggregation per ``txn_id`` (JVM s
 keeps each line's first delivery; in update mode a micro-batch emits every line it touched.
 A line is new in a micro-batch exactly when its first delivery is later than everything
 committed before, so the ``foreachBatch`` step books only new lines.  It writes the
-per-claim movement of the batch to ``deltas/batch_id=<id>`` (replays overwrite their own
-folder), which makes the published positions table an append-only, mergeable delta log.
+per-claim movement of the batch as a committed attempt of ``deltas/batch_id=<id>`` (a
+replayed batch commits an identical attempt and readers take one), which makes the
+published positions table an append-only, mergeable delta log with periodic snapshots.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.functions import pad_claim_key, signed_amount_columns
-from lossframe.streaming.tables import (commit_new_version, committed_meta, read_committed,
-                                        use_rocksdb_state)
+from lossframe.streaming.tables import (commit_new_version, committed_batches, committed_meta,
+                                        read_batches, read_committed, use_rocksdb_state,
+                                        write_batch)
 
 MONEY = "decimal(20,4)"
 LINE_FIELDS = ["claim_number", "cost_type", "line_category_code", "amount"]
@@ -33,13 +33,11 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def _book_batch(spark: SparkSession, out_dir: str):
-    deltas, marks = os.path.join(out_dir, "deltas"), os.path.join(out_dir, "marks")
+    deltas, marks = f"{out_dir}/deltas", f"{out_dir}/marks"
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        if os.path.isdir(marks):
-            m = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-            prev = m.agg(F.max("high_water")).first()[0]
+        earlier = read_batches(spark, marks, "high_water timestamp", until=batch_id - 1)
+        prev = earlier.agg(F.max("high_water")).first()[0]
         new = batch if prev is None else batch.where(F.col("first_loaded") > F.lit(prev))
         parts = signed_amount_columns(F.col("line.cost_type"), F.col("line.amount"),
                                       F.col("line.line_category_code"), null_as_zero=True)
@@ -51,10 +49,9 @@ def _book_batch(spark: SparkSession, out_dir: str):
                  .agg(F.sum("paid").cast(MONEY).alias("paid"),
                       F.sum("outstanding").cast(MONEY).alias("outstanding"),
                       F.count(F.lit(1)).alias("lines"), F.max("first_loaded").alias("last_loaded")))
-        delta.write.mode("overwrite").parquet(os.path.join(deltas, f"batch_id={batch_id}"))
+        write_batch(spark, delta, deltas, batch_id)
         high = batch.agg(F.max("last_seen")).first()[0]
-        (spark.createDataFrame([(high,)], "high_water timestamp")
-         .write.mode("overwrite").parquet(os.path.join(marks, f"batch_id={batch_id}")))
+        write_batch(spark, spark.createDataFrame([(high,)], "high_water timestamp"), marks, batch_id)
 
     return book
 
@@ -78,31 +75,31 @@ def _merge(parts: DataFrame) -> DataFrame:
                  F.sum("lines").alias("lines"), F.max("last_loaded").alias("last_loaded")))
 
 
+DELTA_SCHEMA = "claim_key string, paid decimal(20,4), outstanding decimal(20,4), lines bigint, last_loaded timestamp"
+DELTA_COLS = ["claim_key", "paid", "outstanding", "lines", "last_loaded"]
+
+
 def _parts_after_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The compacted snapshot (if any) plus the deltas of batches it does not cover."""
-    snap_dir = os.path.join(out_dir, "snapshot")
-    covered = committed_meta(snap_dir).get("through_batch", -1)
-    cols = ["claim_key", "paid", "outstanding", "lines", "last_loaded"]
-    deltas = spark.read.parquet(os.path.join(out_dir, "deltas")).where(F.col("batch_id") > covered)
+    snap_dir = f"{out_dir}/snapshot"
+    covered = committed_meta(spark, snap_dir).get("through_batch", -1)
+    parts = read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA, since=covered).select(*DELTA_COLS)
     snapshot = read_committed(spark, snap_dir)
-    parts = deltas.select(*cols)
-    return parts if snapshot is None else snapshot.select(*cols).unionByName(parts)
+    return parts if snapshot is None else snapshot.select(*DELTA_COLS).unionByName(parts)
 
 
 def compact_positions(spark: SparkSession, out_dir: str) -> int:
     """Fold every committed delta into a new snapshot version and return the last batch id
     it covers.  Readers then merge the snapshot with newer deltas only; a stop before the
     commit leaves the previous snapshot in force."""
-    snap_dir, deltas_dir = os.path.join(out_dir, "snapshot"), os.path.join(out_dir, "deltas")
-    through = int(spark.read.parquet(os.path.join(out_dir, "marks")).agg(F.max("batch_id")).first()[0])
-    covered = committed_meta(snap_dir).get("through_batch", -1)
-    cols = ["claim_key", "paid", "outstanding", "lines", "last_loaded"]
-    new = (spark.read.parquet(deltas_dir)
-           .where((F.col("batch_id") > covered) & (F.col("batch_id") <= through)).select(*cols))
+    snap_dir = f"{out_dir}/snapshot"
+    through = max(committed_batches(spark, f"{out_dir}/deltas"), default=-1)
+    covered = committed_meta(spark, snap_dir).get("through_batch", -1)
+    new = read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA, since=covered, until=through).select(*DELTA_COLS)
     snapshot = read_committed(spark, snap_dir)
-    base = new if snapshot is None else snapshot.select(*cols).unionByName(new)
-    commit_new_version(_merge(base), snap_dir, {"through_batch": through})
-    return through
+    base = new if snapshot is None else snapshot.select(*DELTA_COLS).unionByName(new)
+    commit_new_version(spark, _merge(base), snap_dir, {"through_batch": int(through)})
+    return int(through)
 
 
 def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:

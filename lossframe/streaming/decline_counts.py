@@ -4,18 +4,16 @@ extractions.
 Each extraction row becomes up to three (day, quote_reference, kind) facts; streaming
 deduplication on those keys makes repeated rows change nothing, and a streaming aggregation
 per day keeps the three distinct counts.  In update mode each micro-batch emits the days it
-changed; ``foreachBatch`` writes them to ``days/batch_id=<id>`` and the published table is
-the newest row of each day.
+changed; ``foreachBatch`` commits them as ``days/batch_id=<id>`` and the published table is
+the newest committed row of each day.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossframe.streaming.tables import use_rocksdb_state
+from lossframe.streaming.tables import read_batches, use_rocksdb_state, write_batch
 
 
 def decline_facts(stream: DataFrame) -> DataFrame:
@@ -39,8 +37,7 @@ def run_decline_counts(spark: SparkSession, stream: DataFrame, checkpoint_dir: s
     use_rocksdb_state(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(os.path.join(out_dir, "days", f"batch_id={batch_id}")))
+        write_batch(spark, batch, f"{out_dir}/days", batch_id)
 
     writer = (daily_counts(decline_facts(stream)).writeStream.outputMode("update")
               .foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
@@ -51,7 +48,7 @@ def run_decline_counts(spark: SparkSession, stream: DataFrame, checkpoint_dir: s
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.parquet(os.path.join(out_dir, "days"))
+    rows = read_batches(spark, f"{out_dir}/days", "day date, quotes bigint, declined bigint, converted bigint")
     w = Window.partitionBy("day").orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
             .select("day", "quotes", "declined", "converted"))

@@ -3,8 +3,8 @@
 The eligible transaction stream (static lookups joined to the streaming fact) is
 deduplicated per (policy_number, policy_sequence) within an event-time watermark on
 ``created_time`` (repeated rows are identical, so their copies always fall inside it and
-the state stays bounded).  Each micro-batch is written as its own dated folder
-``run_date=<date>/batch_id=<id>`` together with the highest creation time it exported; the
+the state stays bounded).  Each micro-batch is committed as its own folder
+``batch_id=<id>`` stamped with the run date; the
 streaming checkpoint is the committed watermark, so a restart resumes after the last
 committed batch with neither repeats nor gaps.
 """
@@ -12,13 +12,12 @@ committed batch with neither repeats nor gaps.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.plans.policy_feed import DATE_ROLES
-from lossframe.streaming.tables import use_rocksdb_state
+from lossframe.streaming.tables import read_batches, use_rocksdb_state, write_batch
 
 
 def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, system: str) -> DataFrame:
@@ -41,8 +40,7 @@ def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame,
     run_date = dt.date.today().isoformat()
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, "runs", f"run_date={run_date}", f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
+        write_batch(spark, batch.withColumn("run_date", F.lit(run_date)), f"{out_dir}/runs", batch_id)
 
     writer = (records.writeStream.outputMode("append").foreachBatch(export)
               .option("checkpointLocation", checkpoint_dir))
@@ -53,5 +51,6 @@ def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame,
 
 
 def read_exports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "runs")).select(
-        "policy_number", "policy_sequence", "exported_time")
+    runs = read_batches(spark, f"{out_dir}/runs",
+                        "policy_number string, policy_sequence int, exported_time timestamp, run_date string")
+    return runs.select("policy_number", "policy_sequence", "exported_time")

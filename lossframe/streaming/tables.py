@@ -1,52 +1,113 @@
-"""Versioned Parquet tables with an atomic commit pointer.
-
-A table folder holds ``v=<n>/`` data versions and a ``_committed`` file naming the latest
-complete version.  Writers build version n+1 completely, then replace the pointer with an
-atomic rename, so a stop at any point leaves the last committed version readable and a rerun
-rebuilds the same uncommitted version.
+"""Versioned tables and per-batch outputs with append-only commit files.
+
+Nothing is ever overwritten or deleted.  Data is written to a fresh folder named by a
+unique token; a small JSON commit file, created only after the data is complete, names the
+folder.  Readers follow the commit files, so a stop at any point leaves the last committed
+state readable, and a rerun writes a new attempt instead of touching an earlier one.  File
+operations go through Spark's Hadoop FileSystem API, so the same code works on a local
+disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_committed"
+COMMITS = "_commits"
+
+
+def _path(spark: SparkSession, p: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(p)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _list_commits(spark: SparkSession, root: str) -> list[str]:
+    path, fs = _path(spark, f"{root}/{COMMITS}")
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".json"))
+
+
+def _read_json(spark: SparkSession, p: str) -> dict:
+    path, fs = _path(spark, p)
+    stream = fs.open(path)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
+def _create_json(spark: SparkSession, p: str, payload: dict) -> None:
+    """Create a new commit file (never replacing one): write a uniquely named temporary
+    file, then rename it into place."""
+    tmp, fs = _path(spark, f"{p}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        out.close()
+    dst, _ = _path(spark, p)
+    if not fs.rename(tmp, dst):
+        raise RuntimeError(f"commit {p} already exists")
+
+
+# --- versioned tables ---------------------------------------------------------------------
+
+def committed_meta(spark: SparkSession, root: str) -> dict:
+    commits = _list_commits(spark, root)
+    return _read_json(spark, f"{root}/{COMMITS}/{commits[-1]}") if commits else {}
+
+
+def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
+    meta = committed_meta(spark, root)
+    return spark.read.parquet(f"{root}/{meta['folder']}") if meta else None
+
 
+def commit_new_version(spark: SparkSession, df: DataFrame, root: str, meta: dict | None = None) -> int:
+    """Write ``df`` as the next version of the table at ``root`` and commit it."""
+    version = committed_meta(spark, root).get("version", 0) + 1
+    folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    _create_json(spark, f"{root}/{COMMITS}/{version:08d}.json",
+                 {"version": version, "folder": folder, **(meta or {})})
+    return version
 
-def committed_version(path: str) -> int | None:
-    p = os.path.join(path, POINTER)
-    if not os.path.exists(p):
-        return None
-    with open(p) as f:
-        return int(json.load(f)["version"])
 
+# --- per-batch outputs of a stream ------------------------------------------------------------
 
-def read_committed(spark: SparkSession, path: str) -> DataFrame | None:
-    v = committed_version(path)
-    return None if v is None else spark.read.parquet(os.path.join(path, f"v={v}"))
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's output to a fresh attempt folder and commit it.  A replayed
+    batch writes another attempt with the same content; readers take one per batch."""
+    folder = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    _create_json(spark, f"{root}/{COMMITS}/{batch_id:012d}-{uuid.uuid4().hex[:12]}.json",
+                 {"batch_id": batch_id, "folder": folder})
 
 
-def commit_new_version(df: DataFrame, path: str, meta: dict | None = None) -> int:
-    """Write ``df`` as the next version and commit it; returns the new version number."""
-    v = (committed_version(path) or 0) + 1
-    df.write.mode("overwrite").parquet(os.path.join(path, f"v={v}"))
-    os.makedirs(path, exist_ok=True)
-    tmp = os.path.join(path, f".{POINTER}.tmp")
-    with open(tmp, "w") as f:
-        json.dump({"version": v, **(meta or {})}, f)
-    os.replace(tmp, os.path.join(path, POINTER))
-    return v
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed folder of every batch id (one attempt per batch)."""
+    out: dict[int, str] = {}
+    for name in _list_commits(spark, root):
+        meta = _read_json(spark, f"{root}/{COMMITS}/{name}")
+        out.setdefault(int(meta["batch_id"]), meta["folder"])
+    return out
 
 
-def committed_meta(path: str) -> dict:
-    p = os.path.join(path, POINTER)
-    if not os.path.exists(p):
-        return {}
-    with open(p) as f:
-        return json.load(f)
+def read_batches(spark: SparkSession, root: str, schema: str, since: int = -1,
+                 until: int | None = None) -> DataFrame:
+    """Committed batch outputs with ``since < batch_id <= until`` and a ``batch_id`` column."""
+    from pyspark.sql import functions as F
+    folders = [f"{root}/{f}" for b, f in committed_batches(spark, root).items()
+               if b > since and (until is None or b <= until)]
+    if not folders:
+        return spark.createDataFrame([], schema + ", batch_id int")
+    df = spark.read.option("basePath", root).parquet(*folders)
+    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("int"))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,7 +11,7 @@ loads and rebuilds the uncommitted version, so nothing is applied twice.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +57,13 @@ def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, t
                 group: str = "year") -> DataFrame:
     """Apply every not-yet-applied load of ``claim_txn`` in order, ``group`` of load dates
     per merge step ('day', 'month' or 'year'), and return the committed triangle."""
-    tri_dir, ids_dir = os.path.join(table_dir, "triangle"), os.path.join(table_dir, "counted_ids")
+    tri_dir, ids_dir = f"{table_dir}/triangle", f"{table_dir}/counted_ids"
     loads = claim_txn.withColumn("load_date", F.to_date("loaded_at"))
     unit = {"day": F.col("load_date"), "month": F.trunc("load_date", "month"),
             "year": F.trunc("load_date", "year")}[group]
     loads = loads.withColumn("_step", unit)
-    meta = committed_meta(tri_dir)
-    applied_through, last_step = meta.get("applied_through"), meta.get("last_step")
+    meta = committed_meta(spark, tri_dir)
+    applied_through, id_folders = meta.get("applied_through"), list(meta.get("id_folders", []))
     if applied_through:
         loads = loads.where(F.col("load_date") > F.lit(dt.date.fromisoformat(applied_through)))
     steps = sorted(r[0] for r in loads.select("_step").distinct().collect())
@@ -72,19 +72,20 @@ def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, t
         first = rows.groupBy("txn_id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "txn_id"]),
                                                     F.col("loaded_at")).alias("r"))
         first = first.select("txn_id", "r.*")
-        if last_step is not None:
+        if id_folders:
             # Only ids of committed steps count; a step that stopped before its commit
-            # is rebuilt from scratch.
-            seen = spark.read.parquet(ids_dir).where(F.col("step") <= int(last_step)).select("txn_id")
+            # is rebuilt from scratch in a new folder.
+            seen = spark.read.parquet(*[f"{ids_dir}/{f}" for f in id_folders]).select("txn_id")
             first = first.join(seen, "txn_id", "left_anti")
         first = first.cache()
         current = read_committed(spark, tri_dir)
         last = rows.agg(F.max("load_date")).first()[0]
         step_tag = f"{step:%Y%m%d}"
-        first.select("txn_id").write.mode("overwrite").parquet(os.path.join(ids_dir, f"step={step_tag}"))
+        ids_folder = f"step={step_tag}-{uuid.uuid4().hex[:12]}"
+        first.select("txn_id").write.mode("errorifexists").parquet(f"{ids_dir}/{ids_folder}")
+        id_folders.append(ids_folder)
         merged = merge_cells(current, _cells_of(first, cal_day))
-        commit_new_version(merged, tri_dir, {"applied_through": last.isoformat(), "last_step": step_tag})
-        last_step = step_tag
+        commit_new_version(spark, merged, tri_dir, {"applied_through": last.isoformat(), "id_folders": id_folders})
         first.unpersist()
     return read_committed(spark, tri_dir)
 
