@@ -2,16 +2,15 @@
 
 Loads are the ledger rows delivered on one ``loaded_at`` date, applied in date order.  A
 transaction line counts once, in its first delivery; later loads that re-deliver it add
-nothing.  Each merge step takes the next group of load dates, books the step's newly
-counted lines as cell deltas, and publishes a new triangle version whose commit records the
-applied load dates and the step's counted line ids; a rerun after a stop skips committed
-loads and rebuilds the uncommitted version, so nothing is applied twice.
+nothing.  Each merge step takes the next group of load dates, books the lines first
+delivered in them as cell deltas, and publishes a new triangle version whose commit records
+the last applied load date; a rerun after a stop skips committed loads and writes the
+uncommitted step again as a new version, so nothing is applied twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,40 +52,44 @@ def merge_cells(current: DataFrame | None, delta: DataFrame) -> DataFrame:
         F.greatest(F.col("a.last_load"), F.col("b.last_load")).alias("last_load"))
 
 
+def first_deliveries(claim_txn: DataFrame) -> DataFrame:
+    """Every transaction line at its first delivery, with that delivery's load date.
+
+    ``min_by`` aggregates partially on the map side, so a line delivered many times
+    collapses before the shuffle.
+    """
+    rest = [c for c in claim_txn.columns if c != "txn_id"]
+    first = (claim_txn.groupBy("txn_id").agg(F.min_by(F.struct(*rest), F.col("loaded_at")).alias("r"))
+             .select("txn_id", "r.*"))
+    return first.withColumn("load_date", F.to_date("loaded_at"))
+
+
 def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, table_dir: str,
                 group: str = "year") -> DataFrame:
     """Apply every not-yet-applied load of ``claim_txn`` in order, ``group`` of load dates
-    per merge step ('day', 'month' or 'year'), and return the committed triangle."""
-    tri_dir, ids_dir = f"{table_dir}/triangle", f"{table_dir}/counted_ids"
-    loads = claim_txn.withColumn("load_date", F.to_date("loaded_at"))
+    per merge step ('day', 'month' or 'year'), and return the committed triangle.
+
+    A line counts in the load of its first delivery, so each line's first delivery is found
+    once per run; steps then only select the lines first delivered in their dates, and a
+    later re-delivery can never count again.  Each step's commit records the last applied
+    load date, so a rerun skips committed loads.
+    """
+    tri_dir = f"{table_dir}/triangle"
     unit = {"day": F.col("load_date"), "month": F.trunc("load_date", "month"),
             "year": F.trunc("load_date", "year")}[group]
-    loads = loads.withColumn("_step", unit)
-    meta = committed_meta(spark, tri_dir)
-    applied_through, id_folders = meta.get("applied_through"), list(meta.get("id_folders", []))
+    lines = first_deliveries(claim_txn).withColumn("_step", unit)
+    applied_through = committed_meta(spark, tri_dir).get("applied_through")
     if applied_through:
-        loads = loads.where(F.col("load_date") > F.lit(dt.date.fromisoformat(applied_through)))
-    steps = sorted(r[0] for r in loads.select("_step").distinct().collect())
+        lines = lines.where(F.col("load_date") > F.lit(dt.date.fromisoformat(applied_through)))
+    lines = lines.cache()
+    # One row per step date: bounded by the number of load days, not by the data.
+    steps = sorted(r[0] for r in lines.select("_step").distinct().collect())
     for step in steps:
-        rows = loads.where(F.col("_step") == F.lit(step))
-        first = rows.groupBy("txn_id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "txn_id"]),
-                                                    F.col("loaded_at")).alias("r"))
-        first = first.select("txn_id", "r.*")
-        if id_folders:
-            # Only ids of committed steps count; a step that stopped before its commit
-            # is rebuilt from scratch in a new folder.
-            seen = spark.read.parquet(*[f"{ids_dir}/{f}" for f in id_folders]).select("txn_id")
-            first = first.join(seen, "txn_id", "left_anti")
-        first = first.cache()
-        current = read_committed(spark, tri_dir)
-        last = rows.agg(F.max("load_date")).first()[0]
-        step_tag = f"{step:%Y%m%d}"
-        ids_folder = f"step={step_tag}-{uuid.uuid4().hex[:12]}"
-        first.select("txn_id").write.mode("errorifexists").parquet(f"{ids_dir}/{ids_folder}")
-        id_folders.append(ids_folder)
-        merged = merge_cells(current, _cells_of(first, cal_day))
-        commit_new_version(spark, merged, tri_dir, {"applied_through": last.isoformat(), "id_folders": id_folders})
-        first.unpersist()
+        step_lines = lines.where(F.col("_step") == F.lit(step))
+        last = step_lines.agg(F.max("load_date")).first()[0]
+        merged = merge_cells(read_committed(spark, tri_dir), _cells_of(step_lines, cal_day))
+        commit_new_version(spark, merged, tri_dir, {"applied_through": last.isoformat()})
+    lines.unpersist()
     return read_committed(spark, tri_dir)
 
 
@@ -101,6 +104,4 @@ def incremental_triangle_upsert(spark: SparkSession, data_dir: str, group: str =
 
 def incremental_triangle_batch(claim_txn: DataFrame, cal_day: DataFrame) -> DataFrame:
     """The triangle all loads produce, computed in one pass."""
-    first = claim_txn.groupBy("txn_id").agg(F.min_by(F.struct(*[c for c in claim_txn.columns if c != "txn_id"]),
-                                                     F.col("loaded_at")).alias("r")).select("txn_id", "r.*")
-    return _cells_of(first.withColumn("load_date", F.to_date("loaded_at")), cal_day)
+    return _cells_of(first_deliveries(claim_txn), cal_day)

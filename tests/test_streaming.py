@@ -92,3 +92,14 @@ def test_claim_merge_any_split_and_rerun(spark, sf0001):
         table = claim_merge.merge_claim_batch(spark, keyed.where(F.col("_b") == b).drop("_b"), root)
     want = claim_merge.claim_table_batch(hist)
     assert sorted(rows_of_spark(table)) == sorted(rows_of_spark(want.select(*table.columns)))
+
+
+def test_triangle_upsert_applies_new_loads_incrementally(spark, sf0001):
+    import datetime as dt
+    t = Tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = t.claim_txn.where(F.col("loaded_at") < F.lit(dt.datetime(2021, 1, 1)))
+    triangle_upsert.apply_loads(spark, early, t.cal_day, root, group="year")
+    final = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root, group="year")
+    want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
+    assert sorted(rows_of_spark(final)) == sorted(rows_of_spark(want))
