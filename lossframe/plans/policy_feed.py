@@ -213,11 +213,14 @@ def _restrict(df: DataFrame, policies) -> DataFrame:
 
 
 def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFAULT_SYSTEM,
-                policies=None, brand_codes=None, rules=None) -> DataFrame:
+                policies=None, brand_codes=None, rules=None, indicator_per_policy: bool = False) -> DataFrame:
     """Header plus detail records of the policy feed, distinct, header first.
 
     ``version`` 2 is the current 51-column layout (one joint holder, start times 000100);
     version 1 is the earlier 53-column layout (two joint holders, start times 000000).
+    The joint-account indicator is joined per holder row by default, so a joint policy
+    sends a '0' and a '1' record; ``indicator_per_policy`` sends one record with '1' when
+    the policy has any joint holder with a non-zero sequence.
     """
     core = _restrict(eligible_core(t, system), policies)
     tx = _with_primary_and_property(core, t)
@@ -245,6 +248,8 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
         tx = tx.join(s2, F.col("policy_number") == F.col("_p2"), "left").drop("_p2")
     ind = holders.select(F.col("policy_number").alias("_pi"),
                          joint_indicator_column().alias("joint_ind")).distinct()
+    if indicator_per_policy:
+        ind = ind.groupBy("_pi").agg(F.max("joint_ind").alias("joint_ind"))
     tx = tx.join(ind, F.col("policy_number") == F.col("_pi"), "left").drop("_pi")
 
     start_time = "000000" if version == 1 else "000100"
@@ -296,9 +301,10 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
 
 
 def policy_feed_v2(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                   system: str = DEFAULT_SYSTEM) -> DataFrame:
+                   system: str = DEFAULT_SYSTEM, indicator_per_policy: bool = False) -> DataFrame:
     """The current 51-column policy feed over all eligible transactions."""
-    return policy_feed(Tables(spark, data_dir), run_ts, 2, system)
+    return policy_feed(Tables(spark, data_dir), run_ts, 2, system,
+                       indicator_per_policy=indicator_per_policy)
 
 
 def policy_feed_v1(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,

@@ -67,3 +67,27 @@ def test_feed_for_listed_claims_is_a_slice(spark, sf001):
     lines = Tables(spark, sf001).claim_txn.where(F.col("claim_number").isin(keys + unpadded))
     assert lines.count() > 0 and part_total is not None
     assert whole.count() >= part.count()
+
+
+def test_one_event_per_day_removes_overlap_double_counting(spark, sf001):
+    from lossframe.operators.snapshots import latest_flagged_batch
+    from lossframe.plans.ledger_reports import Tables
+    ev = latest_flagged_batch(Tables(spark, sf001).event_list)
+    assert rs.overlapping_events_of_frame(ev).count() > 0
+    assert rs.overlapping_events_of_frame(rs.one_event_per_peril_day(ev)).count() == 0
+    base = rs.property_reserving_feed(spark, sf001)
+    single = rs.property_reserving_feed(spark, sf001, one_event=True)
+    # Only water and weather lines are attributed to events, so the other heads agree.
+    other = [c for c in base.columns if c.split("_")[0] in ("othrtot", "latents", "pa", "elotcap", "plprcap")]
+    tot = lambda df: [df.agg(F.sum(c)).first()[0] for c in other]
+    assert tot(single) == tot(base)
+
+
+def test_policy_indicator_per_policy_sends_one_record(spark, sf001):
+    from lossframe.plans import policy_feed as pf
+    per_policy = pf.policy_feed_v2(spark, sf001, indicator_per_policy=True)
+    per_holder = pf.policy_feed_v2(spark, sf001)
+    rest = [c for c in per_policy.columns if c != "JOINT ACCOUNT HOLDER IND"]
+    assert per_policy.groupBy(*rest).count().where("count > 1").count() == 0
+    assert per_holder.groupBy(*rest).count().where("count > 1").count() > 0
+    assert per_policy.select(*rest).distinct().count() == per_holder.select(*rest).distinct().count()
