@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossframe.streaming.tables import read_batches, use_rocksdb_state, write_batch
+from lossframe.streaming.tables import (commit_new_version, committed_batches, committed_meta,
+                                        read_batches, read_committed, use_rocksdb_state,
+                                        write_batch)
 
 
 def decline_facts(stream: DataFrame) -> DataFrame:
@@ -47,11 +49,41 @@ def run_decline_counts(spark: SparkSession, stream: DataFrame, checkpoint_dir: s
     return query
 
 
-def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/days", "day date, quotes bigint, declined bigint, converted bigint")
+DAY_SCHEMA = "day date, quotes bigint, declined bigint, converted bigint"
+DAY_COLS = ["day", "quotes", "declined", "converted"]
+
+
+def _latest_per_day(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("day", "quotes", "declined", "converted"))
+            .select(*DAY_COLS, "batch_id"))
+
+
+def _rows_after_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    snap_dir = f"{out_dir}/snapshot"
+    covered = committed_meta(spark, snap_dir).get("through_batch", -1)
+    rows = read_batches(spark, f"{out_dir}/days", DAY_SCHEMA, since=covered).select(*DAY_COLS, "batch_id")
+    snapshot = read_committed(spark, snap_dir)
+    return rows if snapshot is None else snapshot.select(*DAY_COLS, "batch_id").unionByName(rows)
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published daily counts: the newest committed row of each day."""
+    return _latest_per_day(_rows_after_snapshot(spark, out_dir)).select(*DAY_COLS)
+
+
+def compact_daily_counts(spark: SparkSession, out_dir: str) -> int:
+    """Fold the committed day rows into a snapshot holding the newest row per day."""
+    snap_dir = f"{out_dir}/snapshot"
+    through = max(committed_batches(spark, f"{out_dir}/days"), default=-1)
+    covered = committed_meta(spark, snap_dir).get("through_batch", -1)
+    rows = read_batches(spark, f"{out_dir}/days", DAY_SCHEMA, since=covered, until=through)
+    snapshot = read_committed(spark, snap_dir)
+    base = rows.select(*DAY_COLS, "batch_id")
+    if snapshot is not None:
+        base = snapshot.select(*DAY_COLS, "batch_id").unionByName(base)
+    commit_new_version(spark, _latest_per_day(base), snap_dir, {"through_batch": int(through)})
+    return int(through)
 
 
 def decline_counts_batch(quote_fact: DataFrame) -> DataFrame:

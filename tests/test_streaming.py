@@ -59,6 +59,8 @@ def test_decline_counts_stream_matches_batch(spark, sf0001):
     got = decline_counts.read_daily_counts(spark, out)
     want = decline_counts.decline_counts_batch(t.quote_fact)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+    decline_counts.compact_daily_counts(spark, out)
+    assert sorted(rows_of_spark(decline_counts.read_daily_counts(spark, out))) == sorted(rows_of_spark(want))
 
 
 def test_policy_export_sends_each_transaction_once(spark, sf0001):
