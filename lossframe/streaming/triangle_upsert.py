@@ -6,6 +6,10 @@ nothing.  Each merge step takes the next group of load dates, books the lines fi
 delivered in them as cell deltas, and publishes a new triangle version whose commit records
 the last applied load date; a rerun after a stop skips committed loads and writes the
 uncommitted step again as a new version, so nothing is applied twice.
+
+``apply_loads`` works from a ledger table (one aggregation per run finds first deliveries);
+``run_triangle_stream`` works from a stream of deliveries and keeps first-delivery state per
+line in the state store, so each run reads only the new loads.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ from lossframe.functions.core import dev_period
 from lossframe.operators.ledger import submitted_lines, with_signed_amounts
 from lossframe.session import scratch_path
 from lossframe.sources import Tables
-from lossframe.streaming.tables import commit_new_version, committed_meta, read_committed
+from lossframe.streaming.tables import (commit_new_version, committed_meta, read_committed,
+                                        use_rocksdb_state)
 
 MONEY = "decimal(20,4)"
 CELL = ["book", "row_date", "dev_period"]
@@ -105,3 +110,44 @@ def incremental_triangle_upsert(spark: SparkSession, data_dir: str, group: str =
 def incremental_triangle_batch(claim_txn: DataFrame, cal_day: DataFrame) -> DataFrame:
     """The triangle all loads produce, computed in one pass."""
     return _cells_of(first_deliveries(claim_txn), cal_day)
+
+
+def _line_state(stream: DataFrame) -> DataFrame:
+    """Per txn_id: its first delivery (content, time) and the latest delivery time seen."""
+    rest = [c for c in stream.columns if c not in ("txn_id", "loaded_at")]
+    return stream.groupBy("txn_id").agg(
+        F.min_by(F.struct(*rest, "loaded_at"), F.col("loaded_at")).alias("r"),
+        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_seen"))
+
+
+def run_triangle_stream(spark: SparkSession, stream: DataFrame, cal_day: DataFrame, checkpoint_dir: str,
+                        table_dir: str, available_now: bool = True):
+    """Keep the loss triangle current from a stream of ledger deliveries in load order.
+
+    A keyed streaming aggregation per txn_id (RocksDB state) remembers each line's first
+    delivery, so a run reads only new deliveries.  A micro-batch books the lines whose first
+    delivery is later than every earlier batch's deliveries, merges their cell deltas into
+    the stored triangle and commits a new version together with the batch's high-water
+    mark; a replayed batch finds its mark already committed and merges nothing twice.
+    """
+    use_rocksdb_state(spark)
+    tri_dir = f"{table_dir}/triangle"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        meta = committed_meta(spark, tri_dir)
+        if meta.get("batch_id", -1) >= batch_id:
+            return
+        high = meta.get("high_water")
+        new = batch if high is None else batch.where(F.col("first_loaded") > F.lit(dt.datetime.fromisoformat(high)))
+        lines = new.select("txn_id", "r.*").withColumn("load_date", F.to_date("loaded_at"))
+        seen = batch.agg(F.max("last_seen")).first()[0]
+        merged = merge_cells(read_committed(spark, tri_dir), _cells_of(lines, cal_day))
+        high_water = max(x for x in (seen, dt.datetime.fromisoformat(high) if high else None) if x is not None)
+        commit_new_version(spark, merged, tri_dir, {"batch_id": batch_id, "high_water": high_water.isoformat()})
+
+    writer = (_line_state(stream).writeStream.outputMode("update").foreachBatch(merge)
+              .option("checkpointLocation", checkpoint_dir))
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query

@@ -105,3 +105,12 @@ def test_triangle_upsert_applies_new_loads_incrementally(spark, sf0001):
     final = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root, group="year")
     want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
     assert sorted(rows_of_spark(final)) == sorted(rows_of_spark(want))
+
+
+def test_triangle_stream_matches_batch(spark, sf0001):
+    t = Tables(spark, sf0001)
+    out = _run_in_two_halves(spark, t.claim_txn, "loaded_at", "claim_txn",
+                             lambda s, ck, o: triangle_upsert.run_triangle_stream(spark, s, t.cal_day, ck, o))
+    got = triangle_upsert.read_committed(spark, f"{out}/triangle")
+    want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
