@@ -437,3 +437,23 @@ def ledger_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.
                         seed: int = 17) -> DataFrame:
     """A reproducible one-percent audit sample of ledger lines in each book."""
     return audit_sample_of(Tables(spark, data_dir).claim_txn, fraction, seed)
+
+
+# --- added reserving reports ---------------------------------------------------------------
+
+def paid_incurred_ratios_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
+    """Closed-period paid, incurred and their ratio by book and loss year."""
+    lines = signed_ledger(claim_txn, cal_day, closed_period_cutoff(as_of))
+    agg = lines.groupBy("book", "loss_year").agg(
+        F.sum("pay").cast(CENTS).alias("paid"), F.sum("inc").cast(CENTS).alias("incurred"),
+        F.countDistinct(pad_claim_key("claim_number")).alias("claims"))
+    ratio = F.col("paid").cast("double") / F.when(F.col("incurred") != 0, F.col("incurred").cast("double"))
+    return agg.select("book", F.col("loss_year").cast("int"), "claims", "paid", "incurred",
+                      ratio.alias("paid_to_incurred"))
+
+
+def paid_incurred_ratios(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How much of each loss year's incurred has been paid, by book: a development check
+    that flags loss years whose reserves look heavy or light against their age."""
+    t = Tables(spark, data_dir)
+    return paid_incurred_ratios_of(t.claim_txn, t.cal_day, as_of)
