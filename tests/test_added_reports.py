@@ -17,3 +17,10 @@ def test_paid_incurred_ratios(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same_rows(ledger_reports.paid_incurred_ratios(spark, d), duck(d), result_sql("paid_incurred_ratios"),
                      float_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_claim_settlement_speed(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(claim_series.claim_settlement_speed(spark, d), duck(d), result_sql("claim_settlement_speed"),
+                     float_tol=1e-9)
