@@ -20,10 +20,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "lossframe",
+def build_session(master: str | None = None, app_name: str = "lossframe",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs assume.  ``master`` is left
+    to ``spark-submit`` unless given (for example ``local[8]``)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
