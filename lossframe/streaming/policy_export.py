@@ -3,8 +3,8 @@
 The eligible transaction stream (static lookups joined to the streaming fact) is
 deduplicated per (policy_number, policy_sequence) within an event-time watermark on
 ``created_time`` (repeated rows are identical, so their copies always fall inside it and
-the state stays bounded).  Each micro-batch is committed as its own folder
-``batch_id=<id>`` stamped with the run date; the
+the state stays bounded).  Each micro-batch is committed as its own dated folder
+``batch_id=<id>/attempt=<yyyyMMdd>_<token>``; the
 streaming checkpoint is the committed watermark, so a restart resumes after the last
 committed batch with neither repeats nor gaps.
 """
@@ -40,7 +40,8 @@ def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame,
     run_date = dt.date.today().isoformat()
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spark, batch.withColumn("run_date", F.lit(run_date)), f"{out_dir}/runs", batch_id)
+        write_batch(spark, batch.withColumn("run_date", F.lit(run_date)), f"{out_dir}/runs", batch_id,
+                    label=run_date.replace("-", ""))
 
     writer = (records.writeStream.outputMode("append").foreachBatch(export)
               .option("checkpointLocation", checkpoint_dir))

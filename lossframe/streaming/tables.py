@@ -81,10 +81,11 @@ def commit_new_version(spark: SparkSession, df: DataFrame, root: str, meta: dict
 
 # --- per-batch outputs of a stream ------------------------------------------------------------
 
-def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to a fresh attempt folder and commit it.  A replayed
-    batch writes another attempt with the same content; readers take one per batch."""
-    folder = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, label: str = "") -> None:
+    """Write one micro-batch's output to a fresh attempt folder (named with ``label``, for
+    example the run date) and commit it.  A replayed batch writes another attempt with the
+    same content; readers take one per batch."""
+    folder = f"batch_id={batch_id}/attempt={label + '_' if label else ''}{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{root}/{folder}")
     _create_json(spark, f"{root}/{COMMITS}/{batch_id:012d}-{uuid.uuid4().hex[:12]}.json",
                  {"batch_id": batch_id, "folder": folder})
