@@ -88,7 +88,12 @@ def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, t
     applied_through = committed_meta(spark, tri_dir).get("applied_through")
     if applied_through:
         lines = lines.where(F.col("load_date") > F.lit(dt.date.fromisoformat(applied_through)))
-    lines = lines.cache()
+    # The pending first deliveries are written once to the shared checkpoint folder,
+    # partitioned by step: each step then reads only its own partition, and a lost executor
+    # never forces the ledger aggregation to run again.
+    staged = scratch_path(spark, "first-deliveries")
+    lines.write.mode("errorifexists").partitionBy("_step").parquet(staged)
+    lines = spark.read.schema(lines.schema).parquet(staged)
     # One row per step date: bounded by the number of load days, not by the data.
     steps = sorted(r[0] for r in lines.select("_step").distinct().collect())
     for step in steps:
@@ -96,7 +101,6 @@ def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, t
         last = step_lines.agg(F.max("load_date")).first()[0]
         merged = merge_cells(read_committed(spark, tri_dir), _cells_of(step_lines, cal_day))
         commit_new_version(spark, merged, tri_dir, {"applied_through": last.isoformat()})
-    lines.unpersist()
     return read_committed(spark, tri_dir)
 
 
