@@ -27,6 +27,18 @@ def closed_period_cutoff(as_of: dt.date) -> dt.date:
     return as_of_month_start(as_of) - dt.timedelta(days=1)
 
 
+def date_key(d: dt.date) -> int:
+    """The ``yyyyMMdd`` integer key of a date."""
+    return int(d.strftime("%Y%m%d"))
+
+
+def on_or_before_key(key_col: str, d: dt.date) -> Column:
+    """``key <= yyyyMMdd(d)`` on a date-key column.  Keys order like their dates, so this
+    predicate reaches the Parquet scan (row-group statistics, date partitions) while the
+    calendar join still decides which keys are valid dates."""
+    return F.col(key_col) <= F.lit(date_key(d))
+
+
 def pad_claim_key(col: Column | str, width: int = 9) -> Column:
     """Left-pad a digit-string key with zeros to ``width``; longer keys are kept whole.
 

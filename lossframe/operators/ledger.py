@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossframe.functions import (closed_period_cutoff, indexed_threshold, pad_claim_key,
+from lossframe.functions import (closed_period_cutoff, indexed_threshold, on_or_before_key,
+                                 pad_claim_key,
                                  signed_amount_columns)
 
 MONEY = "decimal(20,4)"
@@ -62,7 +63,7 @@ def closed_period_lines(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date
     cutoff = closed_period_cutoff(as_of)
     cal = F.broadcast(cal_day.select(F.col("date_id").alias("_tdid"),
                                      F.col("cal_date").alias("transaction_date")))
-    lines = (submitted_lines(claim_txn)
+    lines = (submitted_lines(claim_txn).where(on_or_before_key("transaction_date_id", cutoff))
              .join(cal, F.col("transaction_date_id") == F.col("_tdid"))
              .where(F.col("transaction_date") <= F.lit(cutoff)))
     lines = with_signed_amounts(lines, fold_case=F.col("book") == "property")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossframe.functions import (RUN_AS_OF, as_of_month_start, closed_period_cutoff,
-                                 indexed_threshold, month_start, pad_claim_key)
+                                 indexed_threshold, month_start, on_or_before_key, pad_claim_key)
 from lossframe.functions.core import dev_period
 from lossframe.operators.ledger import (CENTS, MONEY, closed_period_lines as _closed_lines,
                                         submitted_lines, with_signed_amounts)
@@ -39,7 +39,8 @@ def signed_ledger(claim_txn: DataFrame, cal_day: DataFrame, cutoff: dt.date | No
              .join(_cal(cal_day, "_l", "loss_date", "loss_year"),
                    F.col("loss_date_id") == F.col("_l")))
     if cutoff is not None:
-        lines = lines.where(F.col("transaction_date") <= F.lit(cutoff))
+        lines = lines.where(on_or_before_key("transaction_date_id", cutoff)
+                            & (F.col("transaction_date") <= F.lit(cutoff)))
     lines = with_signed_amounts(lines, fold_case=False, null_as_zero=True)
     return lines.withColumns({
         "pay": F.col("payment") + F.col("recovery"),
@@ -177,7 +178,8 @@ def claim_position_of(claim_txn: DataFrame, cal_day: DataFrame, claim_hist: Data
                       as_of: dt.date) -> DataFrame:
     cutoff = closed_period_cutoff(as_of)
     cal = _cal(cal_day, "_t", "transaction_date")
-    lines = (submitted_lines(claim_txn).join(cal, F.col("transaction_date_id") == F.col("_t"))
+    lines = (submitted_lines(claim_txn).where(on_or_before_key("transaction_date_id", cutoff))
+             .join(cal, F.col("transaction_date_id") == F.col("_t"))
              .where(F.col("transaction_date") <= F.lit(cutoff)))
     lines = with_signed_amounts(lines, null_as_zero=True).withColumn(
         "claim_key", pad_claim_key("claim_number"))
@@ -208,7 +210,7 @@ COST_TYPES = {"payment_mov": "Payment", "reserve_mov": "Reserve", "recovery_mov"
 
 def cost_type_pivot_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
     cutoff = closed_period_cutoff(as_of)
-    lines = (submitted_lines(claim_txn)
+    lines = (submitted_lines(claim_txn).where(on_or_before_key("transaction_date_id", cutoff))
              .join(_cal(cal_day, "_t", "transaction_date"), F.col("transaction_date_id") == F.col("_t"))
              .join(_cal(cal_day, "_l", "loss_date"), F.col("loss_date_id") == F.col("_l"))
              .where(F.col("transaction_date") <= F.lit(cutoff)))

@@ -47,6 +47,7 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001, static_plans):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "status_id" in line)
     assert "PushedFilters: [IsNotNull(status_id), IsNotNull(status_code)" in scan
     assert "EqualTo(status_id,1)" in scan and "EqualTo(status_code,submitted)" in scan
+    assert "LessThanOrEqual(transaction_date_id,20260630)" in scan
     for unused in ("product_type", "source_system", "loaded_at", "exposure_hist_id"):
         assert unused not in scan.split("ReadSchema:")[1]
 
