@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossframe.functions import (closed_period_cutoff, indexed_threshold, on_or_before_key,
-                                 pad_claim_key,
-                                 signed_amount_columns)
+                                 pad_claim_key, signed_amount_columns)
 
 MONEY = "decimal(20,4)"
 CENTS = "decimal(20,2)"
