@@ -113,7 +113,8 @@ def _factor_inputs(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date,
     last_year = as_of.year - 1
     lines = signed_ledger(claim_txn, cal_day, None)
     if filter_years:
-        lines = lines.where(F.col("txn_year") <= last_year)
+        lines = lines.where(on_or_before_key("transaction_date_id", dt.date(last_year, 12, 31))
+                            & (F.col("txn_year") <= last_year))
     return lines, last_year
 
 
