@@ -12,7 +12,7 @@ WITH e AS (
     WHERE ir.emergency_cover_flag = 1 AND ir.source_system = 'HPS2'
 )
 SELECT e.policy_number, e.policy_sequence, e.brand_code, e.coverage_product, e.transaction_type,
-       e.cancel_reason_id, e.holder_id, ph.first_name, ph.last_name, rp.postcode,
+       e.cancel_reason_id, ph.holder_id, ph.first_name, ph.last_name, rp.postcode,
        e.contract_start, e.contract_end, e.effective_from, e.created_time
 FROM e
 LEFT JOIN policy_holder ph ON ph.holder_id = e.holder_id AND ph.holder_type = 'Primary Holder'

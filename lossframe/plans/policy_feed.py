@@ -66,7 +66,7 @@ def _with_primary_and_property(df: DataFrame, t: Tables) -> DataFrame:
         F.col("property_id").alias("_pid"), "postcode", F.col("address_line1").alias("risk_address_line1"),
         F.col("address_line2").alias("risk_address_line2"), F.col("address_line3").alias("risk_address_line3"))
     return (df.join(holder, F.col("holder_id") == F.col("_hid"), "left")
-            .join(prop, F.col("property_id") == F.col("_pid"), "left").drop("_hid", "_pid"))
+            .join(prop, F.col("property_id") == F.col("_pid"), "left").drop("_pid"))
 
 
 def eligible_policy_transactions(spark: SparkSession, data_dir: str,
@@ -74,9 +74,11 @@ def eligible_policy_transactions(spark: SparkSession, data_dir: str,
     """Eligible transactions joined to brand, calendar roles, primary holder and property."""
     t = Tables(spark, data_dir)
     df = _with_primary_and_property(eligible_core(t, system), t)
+    # Holder columns, the id included, come from the matched primary-holder row.
     return df.select("policy_number", "policy_sequence", "brand_code", "coverage_product",
-                     "transaction_type", "cancel_reason_id", "holder_id", "first_name", "last_name",
-                     "postcode", "contract_start", "contract_end", "effective_from", "created_time")
+                     "transaction_type", "cancel_reason_id", F.col("_hid").alias("holder_id"),
+                     "first_name", "last_name", "postcode", "contract_start", "contract_end",
+                     "effective_from", "created_time")
 
 
 # --- codes --------------------------------------------------------------------------------
