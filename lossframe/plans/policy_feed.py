@@ -180,8 +180,9 @@ def joint_holder_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- header -------------------------------------------------------------------------------
 
-def control_header_of(eligible: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The one-row control record, or no row when nothing is eligible."""
+def control_header_of(eligible: DataFrame, run_ts: dt.datetime, time_pattern: str = "HHmmss") -> DataFrame:
+    """The one-row control record, or no row when nothing is eligible.  ``time_pattern`` is
+    a Spark datetime pattern for the run time (24-hour ``HHmmss`` by default)."""
     ttype = F.col("transaction_type")
     counts = eligible.agg(
         F.count(F.lit(1)).alias("n"),
@@ -190,8 +191,10 @@ def control_header_of(eligible: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.count(F.when(ttype == "Renewal", 1)).alias("ren"),
         F.count(F.when(ttype == "Cancellation", 1)).alias("can"),
         F.count("policy_number").alias("total"))
-    stamp = (f"PL{run_ts:%y%m%d%H%M}| {run_ts:%d%m%Y}| {run_ts:%H%M%S}| ")
-    header = F.concat(F.lit(stamp), F.col("nb").cast("string"), F.lit("| "), F.col("mta").cast("string"),
+    stamp = F.concat(F.lit(f"PL{run_ts:%y%m%d%H%M}| {run_ts:%d%m%Y}| "),
+                     F.date_format(F.to_timestamp(F.lit(f"{run_ts:%Y-%m-%d %H:%M:%S}")), time_pattern),
+                     F.lit("| "))
+    header = F.concat(stamp, F.col("nb").cast("string"), F.lit("| "), F.col("mta").cast("string"),
                       F.lit("| "), F.col("ren").cast("string"), F.lit("| "), F.col("can").cast("string"),
                       F.lit("| "), F.col("total").cast("string"))
     return counts.where(F.col("n") > 0).select(header.alias("header"))
@@ -215,7 +218,8 @@ def _restrict(df: DataFrame, policies) -> DataFrame:
 
 
 def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFAULT_SYSTEM,
-                policies=None, brand_codes=None, rules=None, indicator_per_policy: bool = False) -> DataFrame:
+                policies=None, brand_codes=None, rules=None, indicator_per_policy: bool = False,
+                time_pattern: str = "HHmmss") -> DataFrame:
     """Header plus detail records of the policy feed, distinct, header first.
 
     ``version`` 2 is the current 51-column layout (one joint holder, start times 000100);
@@ -262,7 +266,7 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     layout = [
         ("POLICY-REF", s50("policy_number")), ("POLICY-PROD", F.lit("HE")),
         ("POLICY-SEQ", F.col("policy_sequence").cast("int")),
-        ("TRANS-DATE", ddmmyyyy("created")), ("TRANS-TIME", F.date_format("created_time", "HHmmss")),
+        ("TRANS-DATE", ddmmyyyy("created")), ("TRANS-TIME", F.date_format("created_time", time_pattern)),
         ("AMEND-SEQ", F.col("policy_sequence").cast("int")),
         ("TRANS-TYPE", s50("trans_type")), ("TRANS-DESC", s50("trans_desc")),
         ("POLICY-STATUS", s50("policy_status")), ("SCHEME", s50("scheme")), ("BRAND", s50("feed_brand")),
@@ -289,7 +293,7 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     layout += [("VULNERABLE-CUSTOMER", s50("vulnerable_ind")),
                ("JOINT ACCOUNT HOLDER IND", s50("joint_ind"))]
     detail = tx.select(*[c.alias(n) for n, c in layout]).withColumn("_kind", F.lit(1))
-    header = control_header_of(core, run_ts)
+    header = control_header_of(core, run_ts, time_pattern)
     head_cols = [F.col("header").alias("POLICY-REF")]
     for name, _ in layout[1:]:
         if name in ("POLICY-SEQ", "AMEND-SEQ"):
