@@ -112,9 +112,16 @@ def policy_transaction_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ir.select("policy_number", "policy_sequence", *[v.alias(k) for k, v in cols.items()])
 
 
-def brand_scheme_columns(brand: Column, product: Column, brand_codes=None, rules=None) -> dict[str, Column]:
+def brand_scheme_columns(brand: Column, product: Column, brand_codes=None, rules=None,
+                         trim: bool = False) -> dict[str, Column]:
+    """Feed brand, scheme and cover level.  Matching is exact by default (a trailing space
+    makes a different brand); ``trim`` ignores surrounding spaces on both sides."""
     codes = DEFAULT_BRAND_CODES if brand_codes is None else brand_codes
     rules = DEFAULT_SCHEME_RULES if rules is None else rules
+    if trim:
+        codes = {k.strip(): v for k, v in codes.items()}
+        rules = [(r[0].strip(), *r[1:]) for r in rules]
+        brand = F.trim(brand)
     unknown = lambda label: F.concat(F.lit(f"Unknown {label}:  for "), brand, F.lit(" "), product)
     return {
         "brand": map_or_keep(codes, brand),
@@ -124,12 +131,12 @@ def brand_scheme_columns(brand: Column, product: Column, brand_codes=None, rules
 
 
 def brand_scheme_codes(spark: SparkSession, data_dir: str, brand_codes: dict | None = None,
-                       rules: Sequence[tuple] | None = None) -> DataFrame:
+                       rules: Sequence[tuple] | None = None, trim: bool = False) -> DataFrame:
     """Feed brand, scheme and cover-level codes of each transaction with a known brand."""
     t = Tables(spark, data_dir)
     df = t.insured_risk.join(F.broadcast(t.brand.select(F.col("brand_id").alias("_b"), "brand_code")),
                              F.col("brand_id") == F.col("_b"))
-    cols = brand_scheme_columns(F.col("brand_code"), F.col("coverage_product"), brand_codes, rules)
+    cols = brand_scheme_columns(F.col("brand_code"), F.col("coverage_product"), brand_codes, rules, trim)
     return df.select("policy_number", "policy_sequence", *[v.alias(k) for k, v in cols.items()])
 
 

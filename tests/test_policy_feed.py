@@ -54,3 +54,11 @@ def test_feed_restricted_to_key_list(spark, sf001):
 def test_header_absent_without_eligible_rows(spark, sf001):
     feed = pf.policy_feed_v2(spark, sf001, system="NO-SUCH-SYSTEM")
     assert feed.count() == 0
+
+
+def test_trimmed_brand_lookup_is_opt_in(spark, sf001):
+    exact = pf.brand_scheme_codes(spark, sf001)
+    trimmed = pf.brand_scheme_codes(spark, sf001, trim=True)
+    unknown = lambda df: df.where(df.scheme.startswith("Unknown")).count()
+    assert unknown(trimmed) < unknown(exact)
+    assert trimmed.count() == exact.count()
