@@ -302,7 +302,7 @@ def decode_employment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_extractions_of(quote_fact: DataFrame) -> DataFrame:
     """The newest extraction of each quote and how many distinct extractions it had.
 
-    Extractions are first reduced to distinct (reference, time) rows with a partial
+    Extractions are first reduced to distinct (quote reference, time) rows with a partial
     aggregate, so a quote delivered very many times collapses before the shuffle.
     """
     cols = ["accepts_policy_number", "rule_group_id", "premium_before_tax"]
