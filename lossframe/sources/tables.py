@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -84,13 +85,26 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one warehouse table (a Parquet file or folder named ``<name>.parquet``)."""
+    """Read one warehouse table.
+
+    ``data_dir`` is either a folder holding ``<name>.parquet`` (a file or folder) or
+    ``catalog:<database>``, in which case the catalog table ``<database>.<name>`` is read and
+    its columns are conformed to the fixed schema (selected by name and cast), so both
+    sources give the jobs identical types.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir[len(CATALOG_PREFIX):]
+        df = spark.table(f"{database}.{name}")
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 class Tables:
-    """Lazy, cached access to the tables of one warehouse folder."""
+    """Lazy, cached access to the tables of one warehouse folder or catalog database."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
