@@ -91,3 +91,12 @@ def test_policy_indicator_per_policy_sends_one_record(spark, sf001):
     assert per_policy.groupBy(*rest).count().where("count > 1").count() == 0
     assert per_holder.groupBy(*rest).count().where("count > 1").count() > 0
     assert per_policy.select(*rest).distinct().count() == per_holder.select(*rest).distinct().count()
+
+
+def test_one_event_option_on_line_level_jobs(spark, sf001):
+    base = rs.property_final_peril(spark, sf001)
+    single = rs.property_final_peril(spark, sf001, one_event=True)
+    assert single.groupBy("txn_id", "claim_number", "loss_date").count().where("count > 1").count() <= \
+        base.groupBy("txn_id", "claim_number", "loss_date").count().where("count > 1").count()
+    assert single.select("txn_id").distinct().count() == base.select("txn_id").distinct().count()
+    assert rs.weather_claim_detail(spark, sf001, one_event=True).count() == rs.weather_claim_detail(spark, sf001).count()
