@@ -96,8 +96,15 @@ def export_quote_report(report: DataFrame, out_path: str) -> None:
 TRANSACTION_TYPE_NAMES = {2: "New Business", 3: "Renewal", 4: "Policy Change"}
 
 
+def distinct_extractions(quote_fact: DataFrame) -> DataFrame:
+    """One row per (quote_reference, created_time).  Rows sharing those are identical copies,
+    so any one is kept; the dedup combines map-side, collapsing a heavily repeated quote
+    before any join shuffles it."""
+    return quote_fact.dropDuplicates(["quote_reference", "created_time"])
+
+
 def decline_reasons_of(t: Tables) -> DataFrame:
-    q = t.quote_fact.where(F.col("rule_group_id").isNotNull())
+    q = distinct_extractions(t.quote_fact.where(F.col("rule_group_id").isNotNull()))
     rules = F.broadcast(t.uw_rule_group.select(F.col("rule_group_id").alias("_g"), "rule_code",
                                                "rule_description"))
     ch = F.broadcast(t.channel.select(F.col("channel_id").alias("_c"), "channel_code", "sub_channel_code"))
@@ -174,7 +181,7 @@ def rule_hits_of(t: Tables) -> DataFrame:
     """
     props = t.risk_property.select(F.col("property_id").alias("_p"), "bedrooms", "bathrooms",
                                    "property_type", "self_contained", "roof_type", "wall_type")
-    df = t.quote_fact.join(props, F.col("quote_property_id") == F.col("_p"), "left")
+    df = distinct_extractions(t.quote_fact).join(props, F.col("quote_property_id") == F.col("_p"), "left")
     codes = F.array_compact(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(code))
                                       for code, p in decline_rule_predicates()]))
     return (df.select("quote_reference", "created_time", F.explode(codes).alias("rule_code"))
