@@ -236,7 +236,10 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     the policy has any joint holder with a non-zero sequence.
     """
     core = _restrict(eligible_core(t, system), policies)
-    tx = _with_primary_and_property(core, t)
+    # Repeated transaction rows are identical copies and the detail records are distinct,
+    # so copies are collapsed (map-side) before the holder and property joins; the control
+    # header below still counts every eligible row.
+    tx = _with_primary_and_property(core.dropDuplicates(["policy_number", "policy_sequence"]), t)
     codes = transaction_code_columns(F.col("transaction_type"), F.col("cancel_reason_id"),
                                      F.col("coverage_product"))
     scheme = brand_scheme_columns(F.col("brand_code"), F.col("coverage_product"), brand_codes, rules)
