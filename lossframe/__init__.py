@@ -8,6 +8,8 @@ can push filters into the Parquet scans, prune columns and plan the joins.  Sub-
 * ``operators`` - reusable DataFrame operators (snapshots, ledger windows, joins, rules).
 * ``plans``     - the end-to-end jobs, each taking ``(spark, data_dir, **params)``.
 * ``streaming`` - incremental and Structured Streaming versions of the ledger and quote jobs.
+
+``python -m lossframe`` runs any job from the command line and writes its result.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
