@@ -39,13 +39,15 @@ def build_session(master: str | None = None, app_name: str = "lossframe",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system that every executor can reach.  Only
-    when the session leaves it unset (a local run or a test) is a fresh local folder taken.
+    On a cluster this must be a shared file system that every executor can reach, so leaving
+    it unset there is an error; a local session gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="lossframe-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
