@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.llm.components import connected_components
+from lossframe.llm.shards import split_groups
 from lossframe.llm.tables import read_table
 from lossframe.session import checkpoint_root
 
@@ -85,12 +86,8 @@ def _links(entries: DataFrame, radius: int, tree_size: int) -> DataFrame:
              for blocks in combinations(list(zip(edges, edges[1:])), keep)]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     shards = entries.select("id", "print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "bits"))
-    large = (shards.groupBy("choice", "bits").count().filter(F.col("count") > tree_size)
-             .select("choice", "bits", F.ceil(F.col("count") / tree_size).cast("int").alias("parts")).checkpoint())
-    parts = F.coalesce("parts", F.lit(1))
-    tasks = (shards.join(large, ["choice", "bits"], "left")
-             .select("*", F.pmod(F.xxhash64("print"), parts).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-             .select("choice", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "print"))
+    tasks = split_groups(shards, ["choice", "bits"], "print", tree_size).select(
+        "choice", "bits", "low", "high", "own", "id", "print")
     tree = ["choice", "bits", "low", "high"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
