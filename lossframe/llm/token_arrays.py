@@ -20,6 +20,9 @@ WORD = 2**64
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[ord("A"):ord("Z") + 1] += 32
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (an invertible multiply-and-shift mixer)."""
