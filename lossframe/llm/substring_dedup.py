@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.llm import token_arrays as ta
-from lossframe.llm.shared_hashes import in_earlier_documents, in_other_documents
-from lossframe.llm.tables import read_table
+from lossframe.llm.shared_hashes import in_earlier_documents, in_other_rows
+from lossframe.llm.tables import read_table, stored
 
 WINDOW = 50
 PERIOD = 31
@@ -62,12 +62,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int =
                 gone = np.zeros(len(starts), dtype=bool)
                 gone[:len(repeat)] = repeat
                 gone = _reach(gone, window - 1, 0)
+                whole = np.asarray(rows.column("is_copy").fill_null(False)) & (np.diff(bounds) >= window)
+                gone |= np.repeat(whole, np.diff(bounds))
                 yield _kept(rows, data, starts, ends, bounds, gone)
 
     keyed = docs.filter("doc_id is not null and text is not null")
-    marked = keyed.join(in_other_documents(keyed.mapInArrow(anchors, "hash long, doc_id long")), "doc_id")
-    repeats = in_earlier_documents(marked.mapInArrow(windows, "hash long, doc_id long"))
-    return docs.join(repeats, "doc_id", "left").mapInArrow(
+    # A text that an earlier document has word for word needs no search.
+    copies = in_earlier_documents(keyed.select(F.xxhash64("text").alias("hash"), "doc_id")).select("doc_id", F.lit(True).alias("is_copy"))
+    shared = in_other_rows(keyed.mapInArrow(anchors, "hash long, doc_id long"))
+    searched = keyed.join(shared, "doc_id").join(copies, "doc_id", "left_anti")
+    repeats = in_earlier_documents(stored(searched.mapInArrow(windows, "hash long, doc_id long"), "windows"))
+    return docs.join(repeats, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
         strip, "doc_id long, text string, n_words long, n_removed long")
 
 
