@@ -42,26 +42,26 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int =
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _hashed(batches):
             runs, inside = ta.run_hashes(hashes, width), ta.whole_runs(bounds, width)
-            yield _hash_rows(rows, bounds, runs, inside & _at_cover(bounds, len(runs), period, cover))
+            yield ta.hash_rows(rows, bounds, runs, inside & _at_cover(bounds, len(runs), period, cover))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _hashed(batches):
             runs, inside = ta.run_hashes(hashes, width), ta.whole_runs(bounds, width)
-            found = _listed(rows, bounds, runs) & inside & _at_cover(bounds, len(runs), period, cover)
+            found = ta.listed(rows, bounds, runs) & inside & _at_cover(bounds, len(runs), period, cover)
             full = ta.run_hashes(hashes, window)
             # A window starts at most period - 1 words before an anchor that it holds.
-            near = _reach(found, 0, period - 1)[:len(full)]
-            yield _hash_rows(rows, bounds, full, near & ta.whole_runs(bounds, window))
+            near = ta.spread(found, 0, period - 1)[:len(full)]
+            yield ta.hash_rows(rows, bounds, full, near & ta.whole_runs(bounds, window))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, text_bounds in ta.text_slices(batch):
                 starts, ends, bounds = ta.find_words(data, text_bounds)
                 full = ta.run_hashes(ta.word_hashes(data, starts, ends), window)
-                repeat = _listed(rows, bounds, full) & ta.whole_runs(bounds, window)
+                repeat = ta.listed(rows, bounds, full) & ta.whole_runs(bounds, window)
                 gone = np.zeros(len(starts), dtype=bool)
                 gone[:len(repeat)] = repeat
-                gone = _reach(gone, window - 1, 0)
+                gone = ta.spread(gone, window - 1, 0)
                 whole = np.asarray(rows.column("is_copy").fill_null(False)) & (np.diff(bounds) >= window)
                 gone |= np.repeat(whole, np.diff(bounds))
                 yield _kept(rows, data, starts, ends, bounds, gone)
@@ -91,32 +91,6 @@ def _at_cover(bounds: np.ndarray, count: int, period: int, cover: tuple[int, ...
     return chosen[position % period][:count]
 
 
-def _hash_rows(rows: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
-    """The wanted hashes, each once a document, beside their doc_id."""
-    at = np.flatnonzero(wanted)
-    owner = np.searchsorted(bounds, at, side="right") - 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array(hashes[at].view(np.int64)), rows.column("doc_id").take(pa.array(owner))], ["hash", "doc_id"])
-
-
-def _listed(rows: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes are in the list that their own document carries in column ``hashes``."""
-    lists, found = rows.column("hashes"), np.zeros(len(hashes), dtype=bool)
-    for i in np.flatnonzero(np.asarray(lists.is_valid())):
-        part = slice(bounds[i], min(bounds[i + 1], len(hashes)))
-        found[part] = np.isin(hashes[part], lists[int(i)].values.to_numpy().view(np.uint64))
-    return found
-
-
-def _reach(marks: np.ndarray, after: int, before: int) -> np.ndarray:
-    """Marks spread over the ``after`` next and ``before`` previous positions."""
-    steps = np.zeros(len(marks) + 1, dtype=np.int64)
-    at = np.flatnonzero(marks)
-    np.add.at(steps, np.maximum(at - before, 0), 1)
-    np.add.at(steps, np.minimum(at + after + 1, len(marks)), -1)
-    return np.cumsum(steps)[:-1] > 0
-
-
 def _kept(rows: pa.RecordBatch, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
           bounds: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
     raw, texts, removed = data.tobytes(), [], []

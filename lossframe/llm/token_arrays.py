@@ -98,3 +98,29 @@ def whole_runs(bounds: np.ndarray, width: int) -> np.ndarray:
     lengths = np.diff(bounds)
     left = np.repeat(bounds[1:], lengths) - np.arange(bounds[-1])
     return left[:max(0, bounds[-1] - width + 1)] >= width
+
+
+def hash_rows(rows: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+    """The wanted hashes, each once a document, beside their doc_id."""
+    at = np.flatnonzero(wanted)
+    owner = np.searchsorted(bounds, at, side="right") - 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes[at].view(np.int64)), rows.column("doc_id").take(pa.array(owner))], ["hash", "doc_id"])
+
+
+def listed(rows: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, column: str = "hashes") -> np.ndarray:
+    """Which hashes, placed by ``bounds``, are in the list that their own row has in ``column``."""
+    lists, found = rows.column(column), np.zeros(len(hashes), dtype=bool)
+    for i in np.flatnonzero(np.asarray(lists.is_valid())):
+        part = slice(bounds[i], min(bounds[i + 1], len(hashes)))
+        found[part] = np.isin(hashes[part], lists[int(i)].values.to_numpy().view(np.uint64))
+    return found
+
+
+def spread(marks: np.ndarray, after: int, before: int) -> np.ndarray:
+    """Marks spread over the ``after`` next and ``before`` previous positions."""
+    steps = np.zeros(len(marks) + 1, dtype=np.int64)
+    at = np.flatnonzero(marks)
+    np.add.at(steps, np.maximum(at - before, 0), 1)
+    np.add.at(steps, np.minimum(at + after + 1, len(marks)), -1)
+    return np.cumsum(steps)[:-1] > 0
