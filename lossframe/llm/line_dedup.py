@@ -6,11 +6,11 @@ least ``similarity``; a line goes when any earlier one (by doc_id, then line num
 Lines with equal sets are one entry, standing at its first line.  The words of an entry are ordered
 by rarity, and a match must share a word among the rarest of both: only those are joined.  A pair
 whose sizes differ too much, or whose shared word comes too late for enough others to follow, is
-dropped before its sets are compared.  Each entry is first compared with the earliest entry for each
+dropped before its sets are compared, and so is one with too few rare words in common.  Each entry is first compared with the earliest entry for each
 of its rare words, which settles large groups of near copies; only entries still unmatched are
 compared with all others.
 
-Rarity comes from word counts in 65,536 hash buckets over all texts.  It only decides how much is
+Rarity comes from word counts in about a million hash buckets over all texts.  It only decides how much is
 compared, never what matches.
 
 Null and empty texts have no lines, and lines without words always stay.  A row without doc_id is
@@ -31,7 +31,7 @@ from lossframe.llm import token_arrays as ta
 from lossframe.llm.tables import read_table, stored
 
 SIMILARITY = 0.8
-BUCKETS = 1 << 16
+BUCKETS = 1 << 20
 #: Up to so many wanted lines are broadcast; more are joined by key.
 BROADCAST_ROWS = 500_000
 LINE_BLOCK = 1 << 17
@@ -58,11 +58,11 @@ def _bucket_ranks(docs: DataFrame) -> np.ndarray:
 
 def _line_sets(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, line, words, word_bounds) of the lines that have words: each line's distinct words,
-    rarest first, as numbers of 47 bits: the bucket's rank and 31 bits of the word's hash."""
+    rarest first, as numbers of 47 bits: the bucket's rank and 27 bits of the word's hash."""
     breaks = np.flatnonzero(data == ord("\n"))
     starts, ends, _ = ta.find_words(data, bounds)
     hashes = ta.word_hashes(data, starts, ends)
-    words = ranks[(hashes & np.uint64(BUCKETS - 1)).astype(np.int64)] << np.uint64(31) | hashes >> np.uint64(33)
+    words = ranks[(hashes & np.uint64(BUCKETS - 1)).astype(np.int64)] << np.uint64(27) | hashes >> np.uint64(37)
     # Lines are numbered through all texts of the slice; a new text starts a new line.
     line = np.searchsorted(breaks, starts) + np.searchsorted(bounds, starts, side="right") - 1
     sets, owners = [], []
@@ -109,40 +109,49 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     schema = "key long, doc_id long, line int, size int, words array<long>"
     lines = stored(docs.mapInArrow(lambda batches: rows_of(batches, False), schema), "lines")
     firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*"), "first-lines")
-    rare = (lines.join(firsts, ["key", "doc_id", "line"]).dropDuplicates(["key"])
-            .select("key", "doc_id", "line", "size", F.posexplode("words").alias("place", "word")))
+    rare = (lines.join(firsts, ["key", "doc_id", "line"])
+            .select("doc_id", "line", "size", F.posexplode("words").alias("place", "word")))
     rare = stored(rare, "rare-words")
-    common = stored(rare.groupBy("word").count().filter("count > 1").select("word"), "shared-words")
-    rare = stored(rare.join(common, "word"), "shared-rare-words")
 
     later, earlier = rare.alias("x"), rare.alias("y")
-    needed = _overlap_needed(similarity, F.col("x.size"), F.col("y.size"))
-    possible = ((F.struct("y.doc_id", "y.line") < F.struct("x.doc_id", "x.line"))
-                & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9)
-                & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= needed))
-
-    def matched(pairs: DataFrame) -> DataFrame:
-        """The keys of later lines whose sets are similar enough to an earlier line's."""
-        pairs = stored(pairs.filter(possible).select(F.col("x.key").alias("key"), F.col("y.key").alias("other")).distinct(), "line-pairs")
-        wanted = firsts.join(pairs.select("key").union(pairs.select("other")).distinct(), "key")
-        wanted = stored(wanted, "wanted-lines")
+    this, that = F.struct("x.doc_id", "x.line"), F.struct("y.doc_id", "y.line")
+    possible = (that < this) & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9)
+    # How many words can still be shared from this one on; most at the first that is shared.
+    rest = F.max(F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")))
+
+    # Words shared by two sets are among the rarest of both, or in what is left of the one whose
+    # rarest words end first; so a match needs so many shared rare words.
+    left = [F.ceil(similarity * F.col(size) - 1e-9) - 1 for size in ("x_size", "y_size")]
+    needed = _overlap_needed(similarity, F.col("x_size"), F.col("y_size"))
+    enough = (F.col("shared") >= needed - F.greatest(*left)) & (F.col("rest") >= needed)
+
+    def matched(pairs: DataFrame, best_only: bool) -> DataFrame:
+        """The places (doc_id, line) of later lines whose sets are similar enough to an earlier line's, of all in
+        ``pairs`` or only the one with the most shared rare words."""
+        pairs = (pairs.filter(possible).groupBy(this.alias("place"), that.alias("other"))
+                 .agg(F.count("*").alias("shared"), rest.alias("rest"), F.min("x.size").alias("x_size"), F.min("y.size").alias("y_size")).filter(enough))
+        if best_only:
+            pairs = pairs.groupBy("place").agg(F.max(F.struct("shared", "other"))["other"].alias("other"))
+        pairs = stored(pairs.select("place", "other"), "line-pairs")
+        wanted = stored(pairs.select("place").union(pairs.select("other")).distinct().select("place.*"), "wanted-lines")
         few = wanted.count() <= BROADCAST_ROWS
         sets = docs.mapInArrow(lambda batches: rows_of(batches, True), schema).join(
-            F.broadcast(wanted) if few else wanted, ["key", "doc_id", "line"], "left_semi")
-        sets = stored(sets.dropDuplicates(["key"]).select("key", "words"), "line-sets")
+            F.broadcast(wanted) if few else wanted, ["doc_id", "line"], "left_semi")
+        sets = stored(sets.select(F.struct("doc_id", "line").alias("place"), "words"), "line-sets")
         shared = F.size(F.array_intersect("words", "others"))
-        return stored(pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
-                      .filter(shared >= _overlap_needed(similarity, F.size("words"), F.size("others"))).select("key").distinct(), "matched-lines")
+        return stored(pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("words").alias("others")), "other")
+                      .filter(shared >= _overlap_needed(similarity, F.size("words"), F.size("others"))).select("place.*").distinct(), "matched-lines")
 
     band = F.floor(F.log("size") / -np.log(similarity))
     leaders = (rare.withColumn("band", band).groupBy("word", "band")
-               .agg(F.min(F.struct("doc_id", "line", "key", "size", "place")).alias("y")).select("word", "band", "y.*").alias("y"))
-    near = matched(rare.withColumn("band", band).alias("x").join(leaders, ["word", "band"]))
-    open_lines = later.join(near.alias("n"), F.col("x.key") == F.col("n.key"), "left_anti")
-    near = near.union(matched(open_lines.join(earlier, F.col("x.word") == F.col("y.word"))))
+               .agg(F.min(F.struct("doc_id", "line", "size", "place")).alias("y")).select("word", "band", "y.*").alias("y"))
+    near = matched(rare.withColumn("band", band).alias("x").join(leaders, ["word", "band"]), best_only=True)
+    open_lines = later.join(near.alias("n"), (F.col("x.doc_id") == F.col("n.doc_id")) & (F.col("x.line") == F.col("n.line")), "left_anti")
+    near = near.union(matched(open_lines.join(earlier, F.col("x.word") == F.col("y.word")), best_only=False))
 
     repeats = lines.select("key", "doc_id", "line").join(firsts.select("key", F.struct("doc_id", "line").alias("first")), "key")
-    repeats = repeats.join(near.withColumn("near", F.lit(True)), "key", "left")
+    near = near.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near")).distinct()
+    repeats = repeats.join(near, "first", "left")
     return stored(repeats.filter((F.struct("doc_id", "line") != F.col("first")) | F.col("near"))
                   .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated-lines")
 

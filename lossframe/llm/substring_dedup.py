@@ -41,14 +41,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int =
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _hashed(batches):
-            runs, inside = ta.run_hashes(hashes, width), ta.whole_runs(bounds, width)
+            (runs,), inside = ta.run_hashes(hashes, width), ta.whole_runs(bounds, width)
             yield ta.hash_rows(rows, bounds, runs, inside & _at_cover(bounds, len(runs), period, cover))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, bounds in _hashed(batches):
-            runs, inside = ta.run_hashes(hashes, width), ta.whole_runs(bounds, width)
+            (runs, full), inside = ta.run_hashes(hashes, width, window), ta.whole_runs(bounds, width)
             found = ta.listed(rows, bounds, runs) & inside & _at_cover(bounds, len(runs), period, cover)
-            full = ta.run_hashes(hashes, window)
             # A window starts at most period - 1 words before an anchor that it holds.
             near = ta.spread(found, 0, period - 1)[:len(full)]
             yield ta.hash_rows(rows, bounds, full, near & ta.whole_runs(bounds, window))
@@ -57,7 +56,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int =
         for batch in batches:
             for rows, data, text_bounds in ta.text_slices(batch):
                 starts, ends, bounds = ta.find_words(data, text_bounds)
-                full = ta.run_hashes(ta.word_hashes(data, starts, ends), window)
+                full, = ta.run_hashes(ta.word_hashes(data, starts, ends), window)
                 repeat = ta.listed(rows, bounds, full) & ta.whole_runs(bounds, window)
                 gone = np.zeros(len(starts), dtype=bool)
                 gone[:len(repeat)] = repeat

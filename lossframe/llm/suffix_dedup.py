@@ -41,9 +41,8 @@ class _Strings:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, width: int, gram: int):
         hashes = ta.BYTE_HASH[data]
-        self.strings = ta.run_hashes(hashes, width)
+        self.strings, grams = ta.run_hashes(hashes, width, gram)
         self.whole = ta.whole_runs(bounds, width)
-        grams = ta.run_hashes(hashes, gram)
         # The place in the low half lets one sliding minimum find both the hash and where it is.
         least = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64)
         reach, span = width - gram + 1, 1
@@ -130,7 +129,11 @@ def _again(strings: np.ndarray, whole: np.ndarray, bounds: np.ndarray) -> np.nda
     doubles = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(doubles):
         return doubles.astype(np.int64)
-    near = np.flatnonzero(np.isin(owned, doubles))
+    # A small table of their low bits leaves few places to look at closely.
+    marks = np.zeros(1 << 16, dtype=bool)
+    marks[doubles & np.uint64(0xFFFF)] = True
+    near = np.flatnonzero(marks[owned & np.uint64(0xFFFF)])
+    near = near[np.isin(owned[near], doubles)]
     _, first = np.unique(owned[near], return_index=True)
     return at[np.delete(near, first)]
 

@@ -1,6 +1,6 @@
 """Numpy helpers that cut the texts of an Arrow batch into tokens and hash runs of them.
 
-A batch is worked on in slices of a few megabytes, so that the temporary arrays stay small
+A batch is worked on in slices of a few hundred kilobytes, so that the temporary arrays stay small
 whatever the batch size; a text is never cut.  Hashes are 64-bit polynomials over a fixed
 odd base, the same in every process.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 WORD = 2**64
 
@@ -77,20 +77,22 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
-def run_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every run of ``width`` tokens, by its first token's position."""
-    count = len(tokens) - width + 1
-    if count <= 0:
-        return np.empty(0, dtype=np.uint64)
-    total, done, span, block = np.zeros(count, dtype=np.uint64), 0, 1, tokens
-    while True:
-        if width & span:
-            total += block[done:done + count] * np.uint64(pow(BASE, done, WORD))
-            done += span
-        if done == width:
-            return mix(total)
-        block = block[:-span] + block[span:] * np.uint64(pow(BASE, span, WORD))
-        span *= 2
+def run_hashes(tokens: np.ndarray, *widths: int) -> list[np.ndarray]:
+    """For each width, the hash of every run of so many tokens, by its first token's position."""
+    counts = [max(0, len(tokens) - width + 1) for width in widths]
+    totals, done = [np.zeros(count, dtype=np.uint64) for count in counts], [0] * len(widths)
+    block, span = tokens, 1
+    while done != list(widths):
+        for i, (width, count) in enumerate(zip(widths, counts)):
+            if width & span:
+                if count:
+                    totals[i] += block[done[i]:done[i] + count] * np.uint64(pow(BASE, done[i], WORD))
+                done[i] += span
+        if done != list(widths):
+            longer = block[span:] * np.uint64(pow(BASE, span, WORD))
+            longer += block[:len(longer)]
+            block, span = longer, span * 2
+    return totals
 
 
 def whole_runs(bounds: np.ndarray, width: int) -> np.ndarray:
