@@ -95,11 +95,17 @@ def indexed_threshold(year: Column, base: int = 50000, rate: str = "1.07",
     return F.round(raw.cast("decimal(38,10)"), 4).cast(MONEY)
 
 
+def timestamp_at(at: dt.date | dt.datetime) -> Column:
+    """A timestamp literal in the session's time zone, whatever zone the machine is in; a date
+    means its midnight."""
+    return F.lit(f"{at:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp")
+
+
 def is_live_version(scd_start: Column, scd_end: Column, retired: Column, state: Column,
                     at: dt.date | dt.datetime) -> Column:
     """Type-2 version test at ``at``: not retired, state neither null nor Draft, and
     ``scd_start < at <= scd_end`` (a null end fails)."""
-    ts = F.lit(dt.datetime.combine(at, dt.time()) if isinstance(at, dt.date) and not isinstance(at, dt.datetime) else at)
+    ts = timestamp_at(at)
     return ((retired == 0) & state.isNotNull() & (state != "Draft")
             & (scd_start < ts) & (scd_end >= ts))
 

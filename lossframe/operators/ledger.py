@@ -221,3 +221,10 @@ def counts_sql(x: str, px: str, closed: str, pclosed: str, first_day_reserve: st
                  f"WHEN NOT {first} AND NOT {nz} AND {pnz} AND ({closed}) THEN 1 "
                  f"WHEN NOT {first} AND {nz} AND NOT {pnz} AND ({pclosed}) THEN -1 ELSE 0 END AS INT)"),
     }
+
+
+def settled_layers(incurred: Column, threshold: Column) -> tuple[Column, Column]:
+    """The capped and the excess part of a settled claim's incurred.  The excess is what lies above
+    the threshold and the capped part is the rest; without a threshold neither is booked."""
+    excess = F.greatest(incurred - threshold, F.lit(0))
+    return tuple(F.when(threshold.isNotNull(), F.coalesce(part, F.lit(0))).otherwise(0) for part in (incurred - excess, excess))

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossframe.functions.core import timestamp_at
 from lossframe.sources import Tables
 
 SPLIT = dt.datetime(2026, 1, 1)
@@ -68,8 +69,8 @@ def conversion_pipeline() -> Pipeline:
 
 def quote_conversion_scores(t: Tables, split: dt.datetime = SPLIT) -> DataFrame:
     feats = quote_features(t)
-    train = feats.where(F.col("created_time") < F.lit(split))
-    score = feats.where(F.col("created_time") >= F.lit(split))
+    train = feats.where(F.col("created_time") < timestamp_at(split))
+    score = feats.where(F.col("created_time") >= timestamp_at(split))
     model = conversion_pipeline().fit(train)
     return model.transform(score).select(
         "quote_reference", vector_to_array("probability")[1].alias("p_convert"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lossframe.functions import (RUN_AS_OF, as_of_month_start, closed_period_cutoff,
                                  indexed_threshold, month_start, on_or_before_key, pad_claim_key)
 from lossframe.functions.core import dev_period
+from lossframe.functions.core import timestamp_at
 from lossframe.operators.ledger import (CENTS, MONEY, closed_period_lines as _closed_lines,
                                         submitted_lines, with_signed_amounts)
 from lossframe.sources import Tables, write_table
@@ -187,9 +188,9 @@ def claim_position_of(claim_txn: DataFrame, cal_day: DataFrame, claim_hist: Data
     pos = lines.groupBy("claim_key").agg(
         F.sum(F.col("payment") + F.col("recovery")).alias("paid"),
         F.sum(F.col("reserve") + F.col("recovery_reserve")).alias("outstanding"))
-    m = dt.datetime.combine(as_of_month_start(as_of), dt.time())
-    states = (claim_hist.where((F.col("retired_flag") == 0) & (F.col("scd_start") < F.lit(m))
-                               & (F.col("scd_end") >= F.lit(m)))
+    m = timestamp_at(as_of_month_start(as_of))
+    states = (claim_hist.where((F.col("retired_flag") == 0) & (F.col("scd_start") < m)
+                               & (F.col("scd_end") >= m))
               .groupBy(F.col("claim_number").alias("claim_key"))
               .agg(F.min("claim_state").alias("claim_state")))
     return pos.join(states, "claim_key", "left").select(

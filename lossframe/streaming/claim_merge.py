@@ -17,7 +17,9 @@ KEPT = ["claim_state", "loss_cause_description", "business_code", "scd_start", "
 
 
 def _version_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("version_id", F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    """A digest of all values; times count to the microsecond, which JSON text would cut off."""
+    exact = [F.unix_micros(F.col(c)).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return df.withColumn("version_id", F.sha2(F.to_json(F.struct(*exact)), 256))
 
 
 def best_versions(versions: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Each transaction line counts once, in its first delivery (smallest ``loaded_at``), however
 late a re-delivery arrives.  A keyed streaming aggregation per ``txn_id`` (JVM state store)
 keeps each line's first delivery; in update mode a micro-batch emits every line it touched.
-A line is new in a micro-batch exactly when its first delivery is later than everything
-committed before, so the ``foreachBatch`` step books only new lines.  It writes the
+The state also keeps the first and the last micro-batch time that saw the line; they are equal
+exactly when the line is new, so the ``foreachBatch`` step books only new lines, in whatever
+order they arrive.  It writes the
 per-claim movement of the batch as a committed attempt of ``deltas/batch_id=<id>`` (a
 replayed batch commits an identical attempt and readers take one), which makes the
 published positions table an append-only, mergeable delta log with periodic snapshots.
@@ -25,23 +26,19 @@ LINE_FIELDS = ["claim_number", "cost_type", "line_category_code", "amount"]
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Per txn_id: the content of its earliest delivery, its time and the latest time seen."""
-    return stream.groupBy("txn_id").agg(
+    """Per txn_id: the content and time of its earliest delivery, and whether the current
+    micro-batch is the first to see it."""
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy("txn_id").agg(
         F.min_by(F.struct(*LINE_FIELDS), F.col("loaded_at")).alias("line"),
         F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_seen"))
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
 
 def _book_batch(spark: SparkSession, out_dir: str):
-    deltas, marks = f"{out_dir}/deltas", f"{out_dir}/marks"
-
     def book(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, marks, "high_water timestamp", until=batch_id - 1)
-        prev = earlier.agg(F.max("high_water")).first()[0]
-        new = batch if prev is None else batch.where(F.col("first_loaded") > F.lit(prev))
         parts = signed_amount_columns(F.col("line.cost_type"), F.col("line.amount"),
                                       F.col("line.line_category_code"), null_as_zero=True)
-        delta = (new.select(pad_claim_key(F.col("line.claim_number")).alias("claim_key"),
+        delta = (batch.where("is_new").select(pad_claim_key(F.col("line.claim_number")).alias("claim_key"),
                             (parts["payment"] + parts["recovery"]).alias("paid"),
                             (parts["reserve"] + parts["recovery_reserve"]).alias("outstanding"),
                             "first_loaded")
@@ -49,9 +46,7 @@ def _book_batch(spark: SparkSession, out_dir: str):
                  .agg(F.sum("paid").cast(MONEY).alias("paid"),
                       F.sum("outstanding").cast(MONEY).alias("outstanding"),
                       F.count(F.lit(1)).alias("lines"), F.max("first_loaded").alias("last_loaded")))
-        write_batch(spark, delta, deltas, batch_id)
-        high = batch.agg(F.max("last_seen")).first()[0]
-        write_batch(spark, spark.createDataFrame([(high,)], "high_water timestamp"), marks, batch_id)
+        write_batch(spark, delta, f"{out_dir}/deltas", batch_id)
 
     return book
 

@@ -3,8 +3,8 @@ extractions.
 
 Each extraction row becomes up to three (day, quote_reference, kind) facts; streaming
 deduplication on those keys makes repeated rows change nothing, and a streaming aggregation
-per one-day event-time window keeps the three distinct counts.  An event-time watermark on
-the creation time lets Spark drop the state of days the stream has moved past.  In update mode each micro-batch emits the days it
+per creation day keeps the three distinct counts.  The state store keeps all keys and days, so an
+extraction counts however late it arrives.  In update mode each micro-batch emits the days it
 changed; ``foreachBatch`` commits them as ``days/batch_id=<id>`` and the published table is
 the newest committed row of each day.
 """
@@ -24,41 +24,25 @@ def decline_facts(stream: DataFrame) -> DataFrame:
         F.lit("quote"),
         F.when(F.col("rule_group_id").isNotNull(), F.lit("declined")),
         F.when(F.col("accepts_policy_number").isNotNull(), F.lit("converted"))))
-    return stream.select("created_time", F.to_date("created_time").alias("day"), "quote_reference",
+    return stream.select(F.to_date("created_time").alias("day"), "quote_reference",
                          F.explode(kinds).alias("kind"))
 
 
-def _counts(df: DataFrame, key) -> DataFrame:
-    return (df.groupBy(key)
-            .agg(F.count(F.when(F.col("kind") == "quote", 1)).alias("quotes"),
-                 F.count(F.when(F.col("kind") == "declined", 1)).alias("declined"),
-                 F.count(F.when(F.col("kind") == "converted", 1)).alias("converted")))
-
-
-def daily_counts(facts: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Distinct quotes, declines and conversions per creation day.
-
-    With ``watermark`` (streams), deduplication and counting run per one-day event-time
-    window, so the state of a day is dropped once the watermark passes it; extractions must
-    then arrive in creation-time order within that delay.
-    """
-    if watermark is None:
-        out = _counts(facts.dropDuplicates(["day", "quote_reference", "kind"]), F.col("day"))
-        return out.select("day", "quotes", "declined", "converted")
-    deduped = (facts.withWatermark("created_time", watermark)
-               .dropDuplicatesWithinWatermark(["day", "quote_reference", "kind"]))
-    out = _counts(deduped, F.window("created_time", "1 day").alias("w"))
-    return out.select(F.to_date(F.col("w.start")).alias("day"), "quotes", "declined", "converted")
+def daily_counts(facts: DataFrame) -> DataFrame:
+    """Distinct quotes, declines and conversions per creation day."""
+    kinds = {"quotes": "quote", "declined": "declined", "converted": "converted"}
+    return (facts.dropDuplicates(["day", "quote_reference", "kind"]).groupBy("day")
+            .agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for name, kind in kinds.items()]))
 
 
 def run_decline_counts(spark: SparkSession, stream: DataFrame, checkpoint_dir: str, out_dir: str,
-                       available_now: bool = True, watermark: str = "2 days"):
+                       available_now: bool = True):
     use_rocksdb_state(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(spark, batch, f"{out_dir}/days", batch_id)
 
-    writer = (daily_counts(decline_facts(stream), watermark).writeStream.outputMode("update")
+    writer = (daily_counts(decline_facts(stream)).writeStream.outputMode("update")
               .foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:

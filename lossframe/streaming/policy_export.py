@@ -1,12 +1,10 @@
 """Incremental export of eligible policy transactions by creation time.
 
-The eligible transaction stream (static lookups joined to the streaming fact) is
-deduplicated per (policy_number, policy_sequence) within an event-time watermark on
-``created_time`` (repeated rows are identical, so their copies always fall inside it and
-the state stays bounded).  Each micro-batch is committed as its own dated folder
-``batch_id=<id>/attempt=<yyyyMMdd>_<token>``; the
-streaming checkpoint is the committed watermark, so a restart resumes after the last
-committed batch with neither repeats nor gaps.
+The eligible transaction stream (static lookups joined to the streaming fact) is deduplicated
+per (policy_number, policy_sequence); the state store keeps every key sent, so a transaction that
+arrives late is still sent, and sent once.  Each micro-batch is committed as its own dated folder
+``batch_id=<id>/attempt=<yyyyMMdd>_<token>``; a restart resumes after the last committed batch with
+neither repeats nor gaps.
 """
 
 from __future__ import annotations
@@ -32,16 +30,16 @@ def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, sys
 
 def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame, cal_day: DataFrame,
                       checkpoint_dir: str, out_dir: str, system: str = "HPS2",
-                      watermark: str = "1 day", available_now: bool = True):
+                      available_now: bool = True, run_date: dt.date | None = None):
+    """Send what is new.  Records carry ``run_date``, or the date on which their batch ran."""
     use_rocksdb_state(spark)
     records = (eligible_stream(stream, brand, cal_day, system)
-               .withWatermark("exported_time", watermark)
-               .dropDuplicatesWithinWatermark(["policy_number", "policy_sequence"]))
-    run_date = dt.date.today().isoformat()
+               .dropDuplicates(["policy_number", "policy_sequence"]))
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spark, batch.withColumn("run_date", F.lit(run_date)), f"{out_dir}/runs", batch_id,
-                    label=run_date.replace("-", ""))
+        day = (run_date or dt.date.today()).isoformat()
+        write_batch(spark, batch.withColumn("run_date", F.lit(day)), f"{out_dir}/runs", batch_id,
+                    label=day.replace("-", ""))
 
     writer = (records.writeStream.outputMode("append").foreachBatch(export)
               .option("checkpointLocation", checkpoint_dir))

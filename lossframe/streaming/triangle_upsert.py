@@ -1,15 +1,13 @@
 """Maintain the loss triangle by merging ledger loads into the stored cells.
 
-Loads are the ledger rows delivered on one ``loaded_at`` date, applied in date order.  A
-transaction line counts once, in its first delivery; later loads that re-deliver it add
-nothing.  Each merge step takes the next group of load dates, books the lines first
-delivered in them as cell deltas, and publishes a new triangle version whose commit records
-the last applied load date; a rerun after a stop skips committed loads and writes the
-uncommitted step again as a new version, so nothing is applied twice.
-
-``apply_loads`` works from a ledger table (one aggregation per run finds first deliveries);
-``run_triangle_stream`` works from a stream of deliveries and keeps first-delivery state per
-line in the state store, so each run reads only the new loads.
+Loads are the ledger rows delivered on one ``loaded_at`` date.  A transaction line counts once,
+in its first delivery; later loads that re-deliver it add nothing.
+
+``apply_loads`` works from a ledger table.  It reads only loads from the newest applied date on,
+compares them with a narrow table of lines already counted, and stores each load date's cells
+separately; the newest date is applied again whole, so lines that arrive in a second load of one
+day count too, and a rerun changes nothing.  ``run_triangle_stream`` works from a stream of
+deliveries and keeps first-delivery state per line in the state store.
 """
 
 from __future__ import annotations
@@ -20,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.functions import month_start
-from lossframe.functions.core import dev_period
+from lossframe.functions.core import dev_period, timestamp_at
 from lossframe.operators.ledger import submitted_lines, with_signed_amounts
 from lossframe.session import scratch_path
 from lossframe.sources import Tables
-from lossframe.streaming.tables import (commit_new_version, committed_meta, read_committed,
-                                        use_rocksdb_state)
+from lossframe.streaming.tables import (commit_new_version, committed_batches, committed_meta,
+                                        read_batches, read_committed, use_rocksdb_state, write_batch)
 
 MONEY = "decimal(20,4)"
 CELL = ["book", "row_date", "dev_period"]
 
 
-def _cells_of(lines: DataFrame, cal_day: DataFrame) -> DataFrame:
+def _cells_of(lines: DataFrame, cal_day: DataFrame, keys: list[str] = CELL) -> DataFrame:
     cal_t = F.broadcast(cal_day.select(F.col("date_id").alias("_t"), F.col("cal_date").alias("_td")))
     cal_l = F.broadcast(cal_day.select(F.col("date_id").alias("_l"), F.col("cal_date").alias("_ld")))
     lines = (with_signed_amounts(submitted_lines(lines), null_as_zero=True)
@@ -41,7 +39,7 @@ def _cells_of(lines: DataFrame, cal_day: DataFrame) -> DataFrame:
     signed = F.col("payment") + F.col("recovery") + F.col("reserve") + F.col("recovery_reserve")
     return (lines.select("book", row_date.alias("row_date"), dev_period(row_date, F.col("_td")).alias("dev_period"),
                          signed.alias("v"), "load_date")
-            .groupBy(*CELL).agg(F.sum("v").cast(MONEY).alias("inc_mov"), F.count(F.lit(1)).alias("lines"),
+            .groupBy(*keys).agg(F.sum("v").cast(MONEY).alias("inc_mov"), F.count(F.lit(1)).alias("lines"),
                                 F.max("load_date").alias("last_load")))
 
 
@@ -71,44 +69,47 @@ def first_deliveries(claim_txn: DataFrame) -> DataFrame:
     return first.withColumn("load_date", F.to_date("loaded_at"))
 
 
-def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, table_dir: str,
-                group: str = "year") -> DataFrame:
-    """Apply every not-yet-applied load of ``claim_txn`` in order, ``group`` of load dates
-    per merge step ('day', 'month' or 'year'), and return the committed triangle.
+def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, table_dir: str) -> DataFrame:
+    """Apply the loads of ``claim_txn`` that are new since the last run and return the triangle.
 
-    A line counts in the load of its first delivery, so each line's first delivery is found
-    once per run; steps then only select the lines first delivered in their dates, and a
-    later re-delivery can never count again.  Each step's commit records the last applied
-    load date, so a rerun skips committed loads.
+    A stop before the cells are committed leaves the old ones in force; the line ids of that run
+    are then written again, and only ids of loads before the newest applied date are ever used.
     """
-    tri_dir = f"{table_dir}/triangle"
-    unit = {"day": F.col("load_date"), "month": F.trunc("load_date", "month"),
-            "year": F.trunc("load_date", "year")}[group]
-    lines = first_deliveries(claim_txn).withColumn("_step", unit)
-    applied_through = committed_meta(spark, tri_dir).get("applied_through")
-    if applied_through:
-        lines = lines.where(F.col("load_date") > F.lit(dt.date.fromisoformat(applied_through)))
-    # The pending first deliveries are written once to the shared checkpoint folder,
-    # partitioned by step: each step then reads only its own partition, and a lost executor
-    # never forces the ledger aggregation to run again.
-    staged = scratch_path(spark, "first-deliveries")
-    lines.write.mode("errorifexists").partitionBy("_step").parquet(staged)
-    lines = spark.read.schema(lines.schema).parquet(staged)
-    # One row per step date: bounded by the number of load days, not by the data.
-    steps = sorted(r[0] for r in lines.select("_step").distinct().collect())
-    for step in steps:
-        step_lines = lines.where(F.col("_step") == F.lit(step))
-        last = step_lines.agg(F.max("load_date")).first()[0]
-        merged = merge_cells(read_committed(spark, tri_dir), _cells_of(step_lines, cal_day))
-        commit_new_version(spark, merged, tri_dir, {"applied_through": last.isoformat()})
-    return read_committed(spark, tri_dir)
-
-
-def incremental_triangle_upsert(spark: SparkSession, data_dir: str, group: str = "year") -> DataFrame:
-    """Build the loss triangle by merging every ledger load in order into a fresh table
-    under the session's checkpoint folder, and return the final committed table."""
+    cells_dir, ids_dir = f"{table_dir}/cells", f"{table_dir}/lines"
+    through = committed_meta(spark, cells_dir).get("applied_through")
+    since = dt.date.fromisoformat(through) if through else None
+    pending = claim_txn if since is None else claim_txn.where(F.col("loaded_at") >= timestamp_at(since))
+    lines = first_deliveries(pending)
+    if since is not None:
+        counted = read_batches(spark, ids_dir, "txn_id bigint, load_date date").where(F.col("load_date") < F.lit(since))
+        lines = lines.join(counted.select("txn_id"), "txn_id", "left_anti")
+    lines = lines.persist()
+    last = lines.agg(F.max("load_date")).first()[0]
+    if last is not None:
+        write_batch(spark, lines.select("txn_id", "load_date"), ids_dir, max(committed_batches(spark, ids_dir), default=-1) + 1)
+        cells = _cells_of(lines, cal_day, [*CELL, "load_date"])
+        if since is not None:
+            cells = cells.unionByName(read_committed(spark, cells_dir).where(F.col("load_date") < F.lit(since)))
+        commit_new_version(spark, cells, cells_dir, {"applied_through": last.isoformat()})
+    lines.unpersist()
+    return read_triangle(spark, table_dir)
+
+
+def read_triangle(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The triangle of all applied loads."""
+    return (read_committed(spark, f"{table_dir}/cells").groupBy(*CELL)
+            .agg(F.sum("inc_mov").cast(MONEY).alias("inc_mov"), F.sum("lines").alias("lines"), F.max("last_load").alias("last_load")))
+
+
+def incremental_triangle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the loss triangle in a fresh table under the session's checkpoint folder: first the
+    loads up to the middle of the ledger's time, then, as a second run, the rest."""
     t = Tables(spark, data_dir)
-    return apply_loads(spark, t.claim_txn, t.cal_day, scratch_path(spark, "loss-triangle"), group)
+    table_dir = scratch_path(spark, "loss-triangle")
+    first, last = t.claim_txn.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is not None:
+        apply_loads(spark, t.claim_txn.where(F.col("loaded_at") < timestamp_at(first + (last - first) / 2)), t.cal_day, table_dir)
+    return apply_loads(spark, t.claim_txn, t.cal_day, table_dir)
 
 
 def incremental_triangle_batch(claim_txn: DataFrame, cal_day: DataFrame) -> DataFrame:
@@ -117,37 +118,31 @@ def incremental_triangle_batch(claim_txn: DataFrame, cal_day: DataFrame) -> Data
 
 
 def _line_state(stream: DataFrame) -> DataFrame:
-    """Per txn_id: its first delivery (content, time) and the latest delivery time seen."""
+    """Per txn_id: its first delivery, and whether the current micro-batch is the first to see it."""
     rest = [c for c in stream.columns if c not in ("txn_id", "loaded_at")]
-    return stream.groupBy("txn_id").agg(
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy("txn_id").agg(
         F.min_by(F.struct(*rest, "loaded_at"), F.col("loaded_at")).alias("r"),
-        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_seen"))
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
 
 def run_triangle_stream(spark: SparkSession, stream: DataFrame, cal_day: DataFrame, checkpoint_dir: str,
                         table_dir: str, available_now: bool = True):
-    """Keep the loss triangle current from a stream of ledger deliveries in load order.
+    """Keep the loss triangle current from a stream of ledger deliveries, in any order.
 
-    A keyed streaming aggregation per txn_id (RocksDB state) remembers each line's first
-    delivery, so a run reads only new deliveries.  A micro-batch books the lines whose first
-    delivery is later than every earlier batch's deliveries, merges their cell deltas into
-    the stored triangle and commits a new version together with the batch's high-water
-    mark; a replayed batch finds its mark already committed and merges nothing twice.
+    A keyed streaming aggregation per txn_id (RocksDB state) remembers each line, so a run reads only
+    new deliveries.  A micro-batch merges the cells of the lines it is the first to see into the
+    stored triangle and commits a new version with its id; a replayed batch finds its id already
+    committed and merges nothing twice.
     """
     use_rocksdb_state(spark)
     tri_dir = f"{table_dir}/triangle"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        meta = committed_meta(spark, tri_dir)
-        if meta.get("batch_id", -1) >= batch_id:
+        if committed_meta(spark, tri_dir).get("batch_id", -1) >= batch_id:
             return
-        high = meta.get("high_water")
-        new = batch if high is None else batch.where(F.col("first_loaded") > F.lit(dt.datetime.fromisoformat(high)))
-        lines = new.select("txn_id", "r.*").withColumn("load_date", F.to_date("loaded_at"))
-        seen = batch.agg(F.max("last_seen")).first()[0]
+        lines = batch.where("is_new").select("txn_id", "r.*").withColumn("load_date", F.to_date("loaded_at"))
         merged = merge_cells(read_committed(spark, tri_dir), _cells_of(lines, cal_day))
-        high_water = max(x for x in (seen, dt.datetime.fromisoformat(high) if high else None) if x is not None)
-        commit_new_version(spark, merged, tri_dir, {"batch_id": batch_id, "high_water": high_water.isoformat()})
+        commit_new_version(spark, merged, tri_dir, {"batch_id": batch_id})
 
     writer = (_line_state(stream).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))

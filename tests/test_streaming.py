@@ -79,8 +79,8 @@ def test_policy_export_sends_each_transaction_once(spark, sf0001):
 def test_triangle_upsert_matches_batch_and_is_rerunnable(spark, sf0001):
     t = Tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root, group="year")
-    again = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root, group="year")
+    first = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root)
+    again = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root)
     want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
     assert sorted(rows_of_spark(first)) == sorted(rows_of_spark(want))
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(want))
@@ -101,8 +101,8 @@ def test_triangle_upsert_applies_new_loads_incrementally(spark, sf0001):
     t = Tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     early = t.claim_txn.where(F.col("loaded_at") < F.lit(dt.datetime(2021, 1, 1)))
-    triangle_upsert.apply_loads(spark, early, t.cal_day, root, group="year")
-    final = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root, group="year")
+    triangle_upsert.apply_loads(spark, early, t.cal_day, root)
+    final = triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root)
     want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
     assert sorted(rows_of_spark(final)) == sorted(rows_of_spark(want))
 
@@ -114,3 +114,62 @@ def test_triangle_stream_matches_batch(spark, sf0001):
     got = triangle_upsert.read_committed(spark, f"{out}/triangle")
     want = triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+
+
+def _append(rows, folder):
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def _deliveries(spark, ledger, folder, parts, start):
+    """Runs ``start`` over the parts of a few ledger lines, each delivered as its own file."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in parts:
+        _append(part, folder)
+        start(spark.readStream.schema(ledger.schema).parquet(folder), f"{out}/checkpoint", f"{out}/out")
+    return f"{out}/out"
+
+
+def test_lines_of_one_load_count_in_any_batch(spark, sf0001):
+    t = Tables(spark, sf0001)
+    # Made-up deliveries: three lines with one load time, an older line that comes last, and a repeat.
+    base = t.claim_txn.limit(1).crossJoin(spark.range(4).withColumnRenamed("id", "n"))
+    lines = base.withColumns({"txn_id": F.col("n"), "claim_number": F.lit("000000001"), "cost_type": F.lit("Payment"), "status_id": F.lit(1),
+                              "status_code": F.lit("submitted"), "amount": F.lit(100).cast("decimal(20,4)"), "loss_date_id": F.lit(20200105),
+                              "transaction_date_id": F.lit(20200106), "line_of_business": F.lit("Motor"),
+                              "loaded_at": F.expr("if(n = 3, timestamp'2020-01-01 00:00:00', timestamp'2020-02-01 00:00:00')")})
+    parts = [lines.where(F.col("n") == n).drop("n") for n in (0, 1, 2, 3, 1)]
+    out = _deliveries(spark, t.claim_txn, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts,
+                      lambda s, ck, o: claim_positions.run_claim_positions(spark, s, ck, o))
+    row = claim_positions.read_positions(spark, out).first()
+    assert (row["paid"], row["lines"]) == (400, 4)
+    out = _deliveries(spark, t.claim_txn, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts,
+                      lambda s, ck, o: triangle_upsert.run_triangle_stream(spark, s, t.cal_day, ck, o))
+    assert triangle_upsert.read_committed(spark, f"{out}/triangle").agg(F.sum("lines")).first()[0] == 4
+    # Two runs of the table job on one load date count both lines, and a third changes nothing.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for upto, want in ((1, 1), (2, 2), (2, 2)):
+        got = triangle_upsert.apply_loads(spark, lines.where(F.col("n") < upto).drop("n"), t.cal_day, root)
+        assert got.agg(F.sum("lines")).first()[0] == want
+
+
+def test_late_quotes_and_transactions_are_not_lost(spark, sf0001):
+    t = Tables(spark, sf0001)
+    newest_first = t.quote_fact.withColumn("part", F.year("created_time") % 3)
+    parts = [newest_first.where(F.col("part") == p).drop("part") for p in (2, 0, 1, 0)]
+    out = _deliveries(spark, t.quote_fact, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts,
+                      lambda s, ck, o: decline_counts.run_decline_counts(spark, s, ck, o))
+    want = decline_counts.decline_counts_batch(t.quote_fact)
+    assert sorted(rows_of_spark(decline_counts.read_daily_counts(spark, out))) == sorted(rows_of_spark(want))
+    late = t.insured_risk.withColumn("part", F.year("created_time") % 3)
+    parts = [late.where(F.col("part") == p).drop("part") for p in (2, 0, 1, 0)]
+    out = _deliveries(spark, t.insured_risk, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts,
+                      lambda s, ck, o: policy_export.run_policy_export(spark, s, t.brand, t.cal_day, ck, o))
+    from lossframe.plans.policy_feed import eligible_core
+    want = eligible_core(t).select("policy_number", "policy_sequence").distinct()
+    assert sorted(rows_of_spark(policy_export.read_exports(spark, out).select("policy_number", "policy_sequence"))) == sorted(rows_of_spark(want))
+
+
+def test_versions_microseconds_apart_are_two(spark, sf0001):
+    one = Tables(spark, sf0001).claim_hist.where("retired_flag = 0").limit(1)
+    two = one.unionByName(one.withColumn("scd_start", F.col("scd_start") + F.expr("interval 100 microseconds")))
+    assert claim_merge.claim_table_batch(two).first()["versions"] == 2
