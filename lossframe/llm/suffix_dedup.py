@@ -39,9 +39,8 @@ PLACE = np.uint64((1 << 32) - 1)
 class _Strings:
     """The strings of ``width`` bytes of some texts, grouped into stretches with one anchor."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, width: int, gram: int):
-        hashes = ta.BYTE_HASH[data]
-        self.strings, grams = ta.run_hashes(hashes, width, gram)
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, width: int, gram: int, anchors_only: bool = False):
+        grams, *strings = ta.run_hashes(ta.BYTE_HASH[data], gram, *[] if anchors_only else [width])
         self.whole = ta.whole_runs(bounds, width)
         # The place in the low half lets one sliding minimum find both the hash and where it is.
         least = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64)
@@ -58,10 +57,13 @@ class _Strings:
         last[:-1] &= ~self.whole[1:] | new[1:]
         self.last = np.flatnonzero(last)
         self.anchors = grams[anchors[self.first]]
+        self.bounds = np.searchsorted(self.first, bounds)
+        if anchors_only:
+            return
+        self.strings = strings[0]
         # The first and the last string of a stretch cover all its bytes.
         self.texts = ta.mix(self.strings[self.first] * np.uint64(3) + ta.mix(self.strings[self.last])
                             + (self.last - self.first).astype(np.uint64))
-        self.bounds = np.searchsorted(self.first, bounds)
 
     def members(self, stretches: np.ndarray) -> np.ndarray:
         """Marks the strings of the marked stretches."""
@@ -75,13 +77,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM)
     """(doc_id, kept, n_bytes, n_removed, n_spans): the bytes left, and how many maximal runs went."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, _Strings]]:
+    def cut(batches: Iterator[pa.RecordBatch], anchors_only: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, _Strings]]:
         for batch in batches:
             for rows, data, bounds in ta.text_slices(batch):
-                yield rows, data, bounds, _Strings(data, bounds, width, gram)
+                yield rows, data, bounds, _Strings(data, bounds, width, gram, anchors_only)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _, found in cut(batches):
+        for rows, _, _, found in cut(batches, anchors_only=True):
             yield ta.hash_rows(rows, found.bounds, found.anchors, np.ones(len(found.first), dtype=bool))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
