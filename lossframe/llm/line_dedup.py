@@ -4,11 +4,12 @@ A line is the set of its words.  Two lines match when the Jaccard similarity of
 least ``similarity``; a line goes when any earlier one (by doc_id, then line number) matches it.
 
 Lines with equal sets are one entry, standing at its first line.  The words of an entry are ordered
-by rarity, and a match must share a word among the rarest of both: only those are joined.  A pair
-whose sizes differ too much, or whose shared word comes too late for enough others to follow, is
-dropped before its sets are compared, and so is one with too few rare words in common.  Each entry is first compared with the earliest entry for each
-of its rare words, which settles large groups of near copies; only entries still unmatched are
-compared with all others.
+by rarity, and a match must share a word among the rarest of both: only those are joined.  A pair is
+dropped before its sets are compared when its sizes differ too much, when too many words come before
+the shared one, or when 128 parity bits of the two sets already differ in more places than the sets may.
+
+Large groups of near copies are settled first: each of their entries is compared with the group's
+earliest, found by the smallest hashes of their words.  Only entries still unmatched look for others.
 
 Rarity comes from word counts in about a million hash buckets over all texts.  It only decides how much is
 compared, never what matches.
@@ -32,8 +33,10 @@ from lossframe.llm.tables import read_table, stored
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 20
-#: Up to so many wanted lines are broadcast; more are joined by key.
-BROADCAST_ROWS = 500_000
+#: Lists of up to so many line numbers in all are broadcast; longer ones are joined by key.
+BROADCAST_LINES = 1_000_000
+#: Entries that share a smallest hash with more others than this are compared with the earliest first.
+LARGE_GROUP = 16
 LINE_BLOCK = 1 << 17
 
 
@@ -85,87 +88,110 @@ def _overlap_needed(similarity: float, size: Column, other: Column) -> Column:
     return F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
 
 
+def _with_lists(docs: DataFrame, lines: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """``docs`` with the numbers of each document's ``lines`` (doc_id, line) as the array ``name``."""
+    lists = stored(lines.groupBy("doc_id").agg(F.collect_set(F.col("line").cast("long")).alias(name)), name)
+    few = (lists.agg(F.sum(F.size(name))).first()[0] or 0) <= BROADCAST_LINES
+    return docs.join(F.broadcast(lists) if few else lists, "doc_id", how)
+
+
+def _parity_bits(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two words of 64 bits for each set: every member flips one of the 128."""
+    bits, upper = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(57) & np.uint64(1)).astype(bool)
+    return [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), first[:-1]).view(np.int64) for half in (upper, ~upper)]
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of each document's lines that repeat an earlier one."""
+    """(doc_id, line): the lines, numbered from 0, that repeat an earlier one."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.filter("doc_id is not null and text is not null")
     ranks = _bucket_ranks(docs)
 
-    def rows_of(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for rows, data, bounds in ta.text_slices(batch):
                 row, line, words, first = _line_sets(data, bounds, ranks)
-                sizes = np.diff(first)
-                keys = ta.mix(np.add.reduceat(ta.mix(words), first[:-1]) + sizes.astype(np.uint64)) if len(row) else words.astype(np.uint64)
-                # A match leaves at most size - ceil(similarity * size) words unshared.
-                kept = sizes if whole else sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-                ends = np.cumsum(kept)
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[:-1] - ends + kept, kept)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[at].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), rows.column("doc_id").take(pa.array(row)), pa.array(line, pa.int32()), pa.array(sizes, pa.int32()), lists],
-                    ["key", "doc_id", "line", "size", "words"])
-
-    schema = "key long, doc_id long, line int, size int, words array<long>"
-    lines = stored(docs.mapInArrow(lambda batches: rows_of(batches, False), schema), "lines")
-    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*"), "first-lines")
-    rare = (lines.join(firsts, ["key", "doc_id", "line"])
-            .select("doc_id", "line", "size", F.posexplode("words").alias("place", "word")))
-    rare = stored(rare, "rare-words")
-
-    later, earlier = rare.alias("x"), rare.alias("y")
-    this, that = F.struct("x.doc_id", "x.line"), F.struct("y.doc_id", "y.line")
-    possible = (that < this) & (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9)
-    # How many words can still be shared from this one on; most at the first that is shared.
-    rest = F.max(F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")))
-
-    # Words shared by two sets are among the rarest of both, or in what is left of the one whose
-    # rarest words end first; so a match needs so many shared rare words.
-    left = [F.ceil(similarity * F.col(size) - 1e-9) - 1 for size in ("x_size", "y_size")]
-    needed = _overlap_needed(similarity, F.col("x_size"), F.col("y_size"))
-    enough = (F.col("shared") >= needed - F.greatest(*left)) & (F.col("rest") >= needed)
-
-    def matched(pairs: DataFrame, best_only: bool) -> DataFrame:
-        """The places (doc_id, line) of later lines whose sets are similar enough to an earlier line's, of all in
-        ``pairs`` or only the one with the most shared rare words."""
-        pairs = (pairs.filter(possible).groupBy(this.alias("place"), that.alias("other"))
-                 .agg(F.count("*").alias("shared"), rest.alias("rest"), F.min("x.size").alias("x_size"), F.min("y.size").alias("y_size")).filter(enough))
-        if best_only:
-            pairs = pairs.groupBy("place").agg(F.max(F.struct("shared", "other"))["other"].alias("other"))
-        pairs = stored(pairs.select("place", "other"), "line-pairs")
-        wanted = stored(pairs.select("place").union(pairs.select("other")).distinct().select("place.*"), "wanted-lines")
-        few = wanted.count() <= BROADCAST_ROWS
-        sets = docs.mapInArrow(lambda batches: rows_of(batches, True), schema).join(
-            F.broadcast(wanted) if few else wanted, ["doc_id", "line"], "left_semi")
-        sets = stored(sets.select(F.struct("doc_id", "line").alias("place"), "words"), "line-sets")
-        shared = F.size(F.array_intersect("words", "others"))
-        return stored(pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("words").alias("others")), "other")
-                      .filter(shared >= _overlap_needed(similarity, F.size("words"), F.size("others"))).select("place.*").distinct(), "matched-lines")
-
-    band = F.floor(F.log("size") / -np.log(similarity))
-    leaders = (rare.withColumn("band", band).groupBy("word", "band")
-               .agg(F.min(F.struct("doc_id", "line", "size", "place")).alias("y")).select("word", "band", "y.*").alias("y"))
-    near = matched(rare.withColumn("band", band).alias("x").join(leaders, ["word", "band"]), best_only=True)
-    open_lines = later.join(near.alias("n"), (F.col("x.doc_id") == F.col("n.doc_id")) & (F.col("x.line") == F.col("n.line")), "left_anti")
-    near = near.union(matched(open_lines.join(earlier, F.col("x.word") == F.col("y.word")), best_only=False))
-
-    repeats = lines.select("key", "doc_id", "line").join(firsts.select("key", F.struct("doc_id", "line").alias("first")), "key")
-    near = near.select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near")).distinct()
-    repeats = repeats.join(near, "first", "left")
-    return stored(repeats.filter((F.struct("doc_id", "line") != F.col("first")) | F.col("near"))
-                  .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated-lines")
+                if len(row):
+                    yield rows, np.searchsorted(row, np.arange(len(rows) + 1)), rows.column("doc_id").take(pa.array(row)), line, words, first
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each line with a hash of its set, its parity bits, and two groups: each the smallest word by two orders, and the rough size."""
+        for _, _, ids, line, words, first in sets_of(batches):
+            hashes, sizes = ta.mix(words), np.diff(first)
+            band = np.floor(np.log(sizes) / -np.log(similarity)).astype(np.uint64)
+            keys = [ta.mix(np.add.reduceat(hashes, first[:-1]) + sizes.astype(np.uint64))]
+            least = [np.minimum.reduceat(hashes * np.uint64(pow(ta.BASE, n, ta.WORD)), first[:-1]) for n in range(4)]
+            keys += [ta.mix(ta.mix(one + band) + other) for one, other in (least[:2], least[2:])]
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(line, pa.int32()), pa.array(np.diff(first), pa.int32()), *[pa.array(key.view(np.int64)) for key in keys],
+                 *[pa.array(bits) for bits in _parity_bits(hashes, first)]], ["doc_id", "line", "size", "key", "group", "other_group", "bits", "more_bits"])
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rarest words of each entry.  The size is negative where the entry is known to repeat another."""
+        for rows, bounds, ids, line, words, first in sets_of(batches):
+            sizes = np.diff(first)
+            # A match leaves at most size - ceil(similarity * size) words unshared.
+            kept = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+            kept[ta.listed(rows, bounds, line.astype(np.uint64), "copies")] = 0
+            signed = np.where(ta.listed(rows, bounds, line.astype(np.uint64), "settled"), -sizes, sizes)
+            owner = np.repeat(np.arange(len(sizes)), kept)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(kept) - kept, kept)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[first[owner] + place].astype(np.int64)), ids.take(pa.array(owner)), pa.array(line[owner], pa.int32()),
+                 pa.array(place, pa.int32()), pa.array(signed[owner], pa.int32()), *[pa.array(bits[owner]) for bits in _parity_bits(ta.mix(words), first)]],
+                ["word", "doc_id", "line", "place", "size", "bits", "more_bits"])
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds, ids, line, words, first in sets_of(batches):
+            wanted = np.flatnonzero(ta.listed(rows, bounds, line.astype(np.uint64), "wanted"))
+            sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(words.astype(np.int64))).take(pa.array(wanted))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(wanted)), pa.array(line[wanted], pa.int32()), sets], ["doc_id", "line", "words"])
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        """(doc_id, line) of the entries ``entry`` whose sets are similar enough to those of ``earlier``."""
+        pairs = stored(pairs.select("entry", "earlier").distinct(), "line-pairs")
+        wanted = pairs.select("entry.*").union(pairs.select("earlier.*"))
+        sets = _with_lists(docs, wanted, "wanted", "inner").mapInArrow(whole_sets, "doc_id long, line int, words array<long>")
+        sets = stored(sets.select(F.struct("doc_id", "line").alias("entry"), "words"), "line-sets")
+        others = sets.select(F.col("entry").alias("earlier"), F.col("words").alias("others"))
+        enough = F.size(F.array_intersect("words", "others")) >= _overlap_needed(similarity, F.size("words"), F.size("others"))
+        return stored(pairs.join(sets, "entry").join(others, "earlier").filter(enough).select("entry.*").distinct(), "matched-lines")
+
+    # What two entries x and y must fulfil before their sets are compared.  A negative size only fails for x.
+    size, other = F.col("x.size"), F.abs("y.size")
+    needed = _overlap_needed(similarity, size, other)
+    differing = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) + F.bit_count(F.col("x.more_bits").bitwiseXOR(F.col("y.more_bits")))
+    later = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
+    possible = later & (F.least(size, other) >= needed) & (differing <= size + other - 2 * needed)
+    pair = [F.struct("x.doc_id", "x.line").alias("entry"), F.struct("y.doc_id", "y.line").alias("earlier")]
+
+    lines = stored(docs.mapInArrow(identify, "doc_id long, line int, size int, key long, group long, other_group long, bits long, more_bits long"), "lines")
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "group", "other_group", "bits", "more_bits")).alias("first")), "first-lines")
+    copies = lines.select("key", "doc_id", "line").join(firsts.select("key", F.struct("first.doc_id", "first.line").alias("first")), "key")
+    copies = stored(copies.filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"), "copied-lines")
+
+    members = firsts.select("first.*").withColumn("group", F.explode(F.array("group", "other_group"))).drop("other_group")
+    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", "bits", "more_bits")).alias("first"))
+    large = stored(large.filter(F.col("n") > LARGE_GROUP).select("group", "first.*"), "large-groups")
+    settled = matched(members.alias("x").join(large.alias("y"), (F.col("x.group") == F.col("y.group")) & possible).select(*pair))
+
+    marked = _with_lists(_with_lists(docs, copies, "copies"), settled, "settled")
+    rare = marked.mapInArrow(rare_words, "word long, doc_id long, line int, place int, size int, bits long, more_bits long")
+    # Both sides are the same rows, so that they share one shuffle.
+    in_reach = F.col("x.place") + F.col("y.place") <= size + other - 2 * needed
+    near = matched(rare.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & in_reach & possible).select(*pair))
+    return copies.union(settled).union(near).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and n_lines and n_removed."""
-    repeats = repeated_lines(docs, similarity).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("_lines", i))
-    marked = docs.withColumn("text", F.col("text").cast("string")).drop("n_lines", "n_removed", "_id", "_lines")
-    return (marked.join(repeats, F.col("doc_id") == F.col("_id"), "left")
+    left = F.filter(lines, lambda _, i: ~F.array_contains("_lines", i.cast("long")))
+    marked = docs.withColumn("text", F.col("text").cast("string")).drop("n_lines", "n_removed", "_lines")
+    return (_with_lists(marked, repeated_lines(docs, similarity), "_lines")
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
             .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).drop("_id", "_lines"))
+            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).drop("_lines"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
