@@ -84,15 +84,18 @@ def annual_cumulative(lines: DataFrame, last_year: int, measures: dict[str, Colu
                                                    F.lit(1)))
            .groupBy("book", "loss_year", "dev_year")
            .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
-    grid = (inc.select("book", "loss_year").distinct()
-            .where(F.col("loss_year") <= F.lit(last_year))
-            .withColumn("dev_year", F.explode(F.sequence(
-                F.lit(1), F.lit(last_year) - F.col("loss_year") + 1))))
+    # A loss year's few development years are gathered in one row and spread to all its cells,
+    # so the ledger is read once.
+    cell = F.struct(*measures)
+    years = (inc.where(F.col("loss_year") <= F.lit(last_year)).groupBy("book", "loss_year")
+             .agg(F.map_from_entries(F.collect_list(F.struct("dev_year", cell))).alias("cells"),
+                  F.min("dev_year").alias("first_dev_year"))
+             .withColumn("dev_year", F.explode(F.sequence(F.lit(1), F.lit(last_year) - F.col("loss_year") + 1))))
     w = (Window.partitionBy("book", "loss_year").orderBy("dev_year")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cells = grid.join(inc, ["book", "loss_year", "dev_year"], "left")
-    return cells.select("book", "loss_year", "dev_year", *[
-        F.coalesce(F.sum(name).over(w), F.lit(0)).alias(name) for name in measures])
+    found = F.try_element_at("cells", F.col("dev_year"))
+    return years.select("book", "loss_year", "dev_year", "first_dev_year", *[
+        F.coalesce(F.sum(found[name]).over(w), F.lit(0)).alias(name) for name in measures])
 
 
 def cumulative_triangle_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
@@ -129,10 +132,16 @@ def _factors(tri: DataFrame, last_year: int) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("loss_years")))
 
 
-def development_factors_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
+def complete_years_triangle(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
+    """Cumulative incurred ``c`` by book, loss year and development year, from lines up to the last
+    complete year before ``as_of``."""
     lines, last_year = _factor_inputs(claim_txn, cal_day, as_of, filter_years=True)
-    tri = annual_cumulative(lines, last_year, {"c": F.col("inc")})
-    return _factors(tri, last_year).select("book", F.col("dev_year").cast("int"), "factor",
+    return annual_cumulative(lines, last_year, {"c": F.col("inc")})
+
+
+def development_factors_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
+    tri = complete_years_triangle(claim_txn, cal_day, as_of)
+    return _factors(tri, as_of.year - 1).select("book", F.col("dev_year").cast("int"), "factor",
                                            "loss_years")
 
 
@@ -145,25 +154,17 @@ def development_factors(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
 def chain_ladder_of(claim_txn: DataFrame, cal_day: DataFrame, as_of: dt.date) -> DataFrame:
     lines, last_year = _factor_inputs(claim_txn, cal_day, as_of, filter_years=False)
     tri = annual_cumulative(lines, last_year, {"c": F.col("inc")})
-    f = _factors(tri, last_year)
-    # The earliest loss year of a book that has any year up to last_year is in the
-    # triangle already, so it is read from the small aggregate rather than the ledger.
-    first_year = tri.groupBy("book").agg(F.min("loss_year").alias("i0"))
-    # Tail products of the factors, k .. last_year - i0, with missing factors as 1.  The
-    # list per book holds one entry per development year, so it stays small.
-    ks = first_year.withColumn("dev_year", F.explode(F.sequence(
-        F.lit(1), F.greatest(F.lit(last_year) - F.col("i0"), F.lit(1)))))
-    g = (ks.join(f, ["book", "dev_year"], "left")
-         .withColumn("g", F.when(F.col("dev_year") <= F.lit(last_year) - F.col("i0"),
-                                 F.coalesce(F.col("factor"), F.lit(1.0))).otherwise(F.lit(1.0))))
-    wt = (Window.partitionBy("book").orderBy("dev_year")
-          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    tail = g.select("book", "dev_year", F.aggregate(
-        F.collect_list("g").over(wt), F.lit(1.0), lambda acc, x: acc * x).alias("tail"))
-    latest = (tri.where(F.col("dev_year") == F.lit(last_year) - F.col("loss_year") + 1)
-              .select("book", "loss_year", F.col("c").cast("double").alias("latest"), "dev_year"))
-    out = latest.join(tail, ["book", "dev_year"], "left").withColumn(
-        "ultimate", F.col("latest") * F.coalesce(F.col("tail"), F.lit(1.0)))
+    years, step = Window.partitionBy("book", "loss_year").orderBy("dev_year"), Window.partitionBy("book", "dev_year")
+    base = F.when(F.col("next").isNotNull(), F.col("c"))
+    cells = tri.withColumn("next", F.lead("c").over(years)).withColumn(
+        "factor", F.try_divide(F.sum("next").over(step).cast("double"), F.sum(base).over(step).cast("double")))
+    # A book's factors and latest values are a few dozen entries, so one row holds them all.
+    latest = F.when(F.col("next").isNull(), F.struct("loss_year", "dev_year", F.col("c").cast("double").alias("latest")))
+    books = cells.groupBy("book").agg(
+        F.sort_array(F.collect_set(F.struct("dev_year", "factor"))).alias("factors"), F.collect_list(latest).alias("years"))
+    ahead = F.filter("factors", lambda f: f["dev_year"] >= F.col("dev_year"))
+    tail = F.aggregate(ahead, F.lit(1.0), lambda product, f: product * F.coalesce(f["factor"], F.lit(1.0)))
+    out = books.select("book", "factors", F.inline("years")).withColumn("ultimate", F.col("latest") * tail)
     return out.select("book", F.col("loss_year").cast("int"), "latest", "ultimate",
                       (F.col("ultimate") - F.col("latest")).alias("ibnr"))
 

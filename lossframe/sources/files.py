@@ -65,12 +65,14 @@ def read_extract(spark: SparkSession, path: str, schema: StructType | str, heade
 
     Extract headers may repeat a column name, so the header row (when present) is skipped
     and the caller's schema names the columns.  The text ``None`` is an ordinary value.
+    A quoted value may hold line breaks, so one task reads each file.  A value that does not
+    parse as its column's type is an error.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return (spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep)
             .option("encoding", "UTF-8").option("nullValue", "").option("emptyValue", "")
-            .option("enforceSchema", "true").option("mode", "PERMISSIVE").csv(path))
+            .option("enforceSchema", "true").option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
 def blank_nulls(df: DataFrame) -> DataFrame:
