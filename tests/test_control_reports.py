@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from lossframe.plans import portfolio, projection_checks, result_sql, run_control
 from lossframe.sources.tables import SCHEMAS
@@ -34,7 +35,7 @@ def small_ledger(spark):
             rows.append({"txn_id": len(rows), "book": "motor", "cost_type": "Payment", "status_id": 1,
                          "status_code": "submitted", "loss_date_id": loss_year * 10000 + 101,
                          "transaction_date_id": (loss_year + step) * 10000 + 601, "amount": decimal.Decimal(amount)})
-    schema = SCHEMAS["claim_txn"]
+    schema = StructType.fromDDL(SCHEMAS["claim_txn"])
     names = [field.name for field in schema]
     ledger = spark.createDataFrame([tuple(row.get(name) for name in names) for row in rows], schema)
     days = [(y * 10000 + m * 100 + 1, dt.date(y, m, 1), y) for y in range(2023, 2027) for m in (1, 6)]

@@ -3,12 +3,14 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossframe.plans import ledger_reports as lr
 from lossframe.plans import policy_feed as pf
 from lossframe.plans import quotes as qs
 from lossframe.plans import reserving as rs
+from lossframe.sources.files import read_extract, write_tsv
 
 
 def _text(folder):
@@ -73,3 +75,15 @@ def test_quote_reports_write_header_and_empty_nulls(spark, sf0001, tmp_path):
     qs.export_quote_report(qs.unconverted_quotes(spark, sf0001), out)
     first = _text(out).split(b"\n")[0]
     assert first.startswith(b"quote_reference\tpolicy_number\taccepts_policy_number\t")
+
+
+def test_extracts_keep_quoted_text_and_refuse_bad_numbers(spark, tmp_path):
+    # Made-up values with everything that needs quoting.
+    rows = [("007", 'say "so"'), ("8", "tab\there"), ("9", "two\nlines"), ("10", None)]
+    out = str(tmp_path / "extract")
+    write_tsv(spark.createDataFrame(rows, "code string, note string"), out)
+    assert sorted(map(tuple, read_extract(spark, out, "code string, note string").collect())) == sorted(rows)
+    bad = str(tmp_path / "bad")
+    write_tsv(spark.createDataFrame([("12x", "a")], "n string, note string"), bad)
+    with pytest.raises(Exception, match="12x"):
+        read_extract(spark, bad, "n int, note string").collect()
