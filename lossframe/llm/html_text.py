@@ -1,7 +1,8 @@
 """Visible text of web pages, laid out as a browser would place it.
 
 A page is read tag by tag into a stack of open elements, with the closings that HTML implies (a
-paragraph ends at the next block, a list item at the next item, a cell at the next cell or row).
+paragraph ends at the next block, a list item at the next item, a cell at the next cell or row) and
+the row that it puts around cells without one.
 Text in hidden elements is left out; all other text is kept.  Blocks start on lines of their own,
 paragraphs and headings stand apart by an empty line, list items get a bullet or number and their
 depth's indent, and the columns of a table are aligned.
@@ -105,12 +106,15 @@ class _Page:
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
     def start(self, name: str, attributes: str) -> None:
+        if name in ("td", "th") and self.tables and not self.hidden:
+            if next((opened for opened, _ in reversed(self.open) if opened in ("tr", "table")), "tr") == "table":
+                self.start("tr", "")
         if name in CLOSES:
             closed, fence = CLOSES[name]
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] in closed:
                     self.close_to(i)
-                    if name not in ("thead", "tbody", "tfoot"):
+                    if name not in ("tr", "thead", "tbody", "tfoot"):
                         break
                 elif self.open[i][0] in fence:
                     break
@@ -144,8 +148,6 @@ class _Page:
         elif name == "tr" and self.tables:
             self.tables[-1].append([])
         elif name in ("td", "th") and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
             self.tables[-1][-1].append(([], max(1, number.get("colspan", 1))))
             self.flows.append(_Flow())
 

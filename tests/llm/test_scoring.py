@@ -62,3 +62,10 @@ def test_visible_text_keeps_the_layout(spark):
     assert visible_text(page) == ("Head\n\nin line&more\n\none\n\ntwo\nthree\n\n* a\n* b\n   3. c\n\nName       Qty\napple pie  3\n\nend")
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "<td>cell</table><li>x <"), (5, "plain")], "page_id long, html string")
     assert [row.text for row in extract_text(pages).orderBy("page_id").collect()] == ["", "", "deep", "cell\n* x <", "plain"]
+
+
+def test_cells_without_a_row_get_one():
+    assert visible_text("<table><th>A<th>B<tr><td>1<td>2</table>") == "A  B\n1  2"
+    for part in ("thead", "tbody", "tfoot"):
+        assert visible_text(f"<table><td>A<td>B<{part}><td>1<td>2</table>end") == "A  B\n1  2\n\nend"
+    assert visible_text("<table><tr><td>x<td><table><td>A</td></tr><td>B</table><td>y</table>") == "x  A  y\n   B"
