@@ -3,7 +3,8 @@
 A page is read tag by tag into a stack of open elements, with the closings that HTML implies (a
 paragraph ends at the next block, a list item at the next item, a cell at the next cell or row) and
 the row that it puts around cells without one.
-Text in hidden elements is left out; all other text is kept.  Blocks start on lines of their own,
+Text in hidden elements is left out; all other text is kept, that of drawings and formulas too.  A
+head without an end tag ends where the first text or element of the body stands.  Blocks start on lines of their own,
 paragraphs and headings stand apart by an empty line, list items get a bullet or number and their
 depth's indent, and the columns of a table are aligned.
 
@@ -35,7 +36,11 @@ NUMBER = re.compile(r"""(?:^|\s)(colspan|start)\s*=\s*["']?(\d{1,4})""", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")}
-INVISIBLE = {"head", "script", "style", "title", "template", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas", "svg", "math"}
+INVISIBLE = {"head", "script", "style", "title", "template", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas"}
+#: What a head can hold; anything else ends a head that is still open.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+#: Parts of a drawing or formula that are not shown in place.
+UNDRAWN = {"desc", "metadata", "defs", "symbol", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "table", "dl", "ul", "ol", "menu"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer",
@@ -102,10 +107,29 @@ class _Page:
     """Open elements as (name, hidden), and the flow that each open table and cell writes to."""
 
     def __init__(self):
-        self.open, self.hidden, self.pre = [], 0, 0
+        self.open, self.hidden, self.pre, self.drawings = [], 0, 0, 0
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
+    def write(self, text: str, as_is: bool = False) -> None:
+        if self.hidden and text.strip(" \t\n\r\f"):
+            self.end_head()
+        if not self.hidden:
+            self.flows[-1].write(unescape(text), as_is or self.pre > 0)
+
+    def end_head(self) -> None:
+        """Closes a head whose content ends here without </head>."""
+        depth = len(self.open) - 1
+        if depth > 0 and self.open[depth][0] == "noscript":
+            depth -= 1
+        if depth >= 0 and self.open[depth][0] == "head":
+            self.close_to(depth)
+
     def start(self, name: str, attributes: str) -> None:
+        if self.hidden and name not in IN_HEAD:
+            self.end_head()
+        drawn = self.drawings > 0 and next((opened for opened, _ in reversed(self.open) if opened in ("svg", "math", "foreignobject")), "") in ("svg", "math")
+        if (drawn or name in ("svg", "math")) and attributes.endswith("/"):
+            return
         if name in ("td", "th") and self.tables and not self.hidden:
             if next((opened for opened, _ in reversed(self.open) if opened in ("tr", "table")), "tr") == "table":
                 self.start("tr", "")
@@ -119,17 +143,20 @@ class _Page:
                 elif self.open[i][0] in fence:
                     break
         style = STYLE.search(attributes) if attributes else None
-        hidden = name in INVISIBLE or bool(attributes) and bool(
+        hidden = name in INVISIBLE or drawn and name in UNDRAWN or bool(attributes) and bool(
             HIDDEN_ATTRIBUTE.search(QUOTED.sub("", attributes)) or style and HIDDEN_STYLE.search(style[1]))
         if name in VOID:
             if name in ("br", "hr") and not self.hidden and not hidden:
                 self.flows[-1].end_line(keep=name == "br")
             return
         self.open.append((name, hidden))
+        self.drawings += name in ("svg", "math")
         self.hidden += hidden
         if self.hidden:
             return
         flow = self.flows[-1]
+        if drawn and name == "text":
+            flow.write(" ")
         if name in BLOCKS:
             flow.end_line(gap=name in SPACED and not (self.lists and name in ("ul", "ol", "menu")))
         number = {key.lower(): int(value) for key, value in NUMBER.findall(attributes)}
@@ -162,6 +189,7 @@ class _Page:
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             name, hidden = self.open.pop()
+            self.drawings -= name in ("svg", "math")
             if self.hidden:
                 self.hidden -= hidden
                 continue
@@ -189,8 +217,8 @@ def visible_text(page: str | None) -> str:
     """The text that a reader of the page sees."""
     page, state, at = page or "", _Page(), 0
     while tag := TAG.search(page, at):
-        if tag.start() > at and not state.hidden:
-            state.flows[-1].write(unescape(page[at:tag.start()]), state.pre > 0)
+        if tag.start() > at:
+            state.write(page[at:tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
@@ -198,14 +226,13 @@ def visible_text(page: str | None) -> str:
             state.end(name)
             continue
         state.start(name, tag[3])
-        if name in RAW:
+        if name in RAW and state.open and state.open[-1][0] == name:
             close = RAW[name].search(page, at)
             end = close.start() if close else len(page)
             if not state.hidden:
-                state.flows[-1].write(unescape(page[at:end]), True)
+                state.write(page[at:end], as_is=True)
             at = end
-    if not state.hidden:
-        state.flows[-1].write(unescape(page[at:]), state.pre > 0)
+    state.write(page[at:])
     state.close_to(0)
     state.flows[0].end_line()
     return "\n".join(state.flows[0].lines).strip("\n")

@@ -69,3 +69,16 @@ def test_cells_without_a_row_get_one():
     for part in ("thead", "tbody", "tfoot"):
         assert visible_text(f"<table><td>A<td>B<{part}><td>1<td>2</table>end") == "A  B\n1  2\n\nend"
     assert visible_text("<table><tr><td>x<td><table><td>A</td></tr><td>B</table><td>y</table>") == "x  A  y\n   B"
+
+
+def test_a_head_without_end_tag_ends_at_the_body():
+    for body in ("<body>seen", "<p>seen", "seen", "<noscript><img src=x></noscript><div>seen</div>"):
+        assert visible_text(f"<html><head><meta charset=utf-8><title>no</title><style>no</style><script>no</script>\n{body}") == "seen"
+    assert visible_text("<head><template><p>no</p></template></head><body>seen") == "seen"
+
+
+def test_text_of_drawings_and_formulas():
+    drawing = """<svg><title/><title>no</title><desc>no</desc><metadata>no</metadata><path style="display:none"/><text>one</text><text>two</text></svg>"""
+    assert visible_text(f"<p>see {drawing}, end") == "see one two, end"
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>"
+    assert visible_text(f"so {formula}.<desc>kept</desc>") == "so x=1.kept"
