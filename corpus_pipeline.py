@@ -18,9 +18,11 @@ from lossframe.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: null texts and texts without letters."""
+    """Drops documents that can have no language: null texts and texts without letters.  Where there
+    are no labels to learn from, no language is known, and all texts with letters stay."""
     profiles = learn_profiles(docs.filter(~held_out(4, 2)))
-    return predict_language(docs, profiles).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    lettered = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike("\\p{L}")
+    return predict_language(docs, profiles).filter(lettered).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
