@@ -13,7 +13,7 @@ from lossframe.llm.decontamination import mark_contaminated
 from lossframe.llm.language_id import UNKNOWN, held_out, learn_profiles, predict_language
 from lossframe.llm.line_dedup import drop_repeated_lines
 from lossframe.llm.simhash_dedup import near_duplicate_groups
-from lossframe.llm.source_mixing import mix_sources
+from lossframe.llm.source_mixing import take_mix
 from lossframe.llm.tables import read_table, stored
 
 
@@ -47,8 +47,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with how many copies of each."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id")
+    return take_mix(docs)
 
 
 STAGES = [

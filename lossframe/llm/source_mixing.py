@@ -63,10 +63,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies): how often the mix takes each document."""
+    sized = _sized(docs, "doc_id").checkpoint()
+    return _taken(sized, sized, weights, most).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with all their columns and how many ``copies`` of each."""
+    whole = _sized(docs, F.struct(*docs.columns).alias("row"))
+    return _taken(whole, whole.drop("row").checkpoint(), weights, most).filter("copies > 0").select("row.*", "copies")
+
+
+def _sized(docs: DataFrame, kept: Column | str) -> DataFrame:
+    """What is ``kept`` of each document, with its source, size and place."""
     checkpoint_root(docs.sparkSession)
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BUCKET_BITS * LEVELS)
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                        word_count(F.col("text").cast("string")).alias("size"), place.alias("place")).checkpoint()
+    return docs.select(kept, F.col("source").cast("string").alias("source"),
+                       word_count(F.col("text").cast("string")).alias("size"), place.alias("place"))
+
+
+def _taken(rows: DataFrame, sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``rows`` with their source's size and target and their copies, planned from the same rows in ``sized``."""
     targets = source_targets(sized, weights, most).checkpoint()
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     limits = targets.select(F.col("source").alias("of"), whole.alias("whole"), F.lit(0).cast("long").alias("threshold"),
@@ -75,9 +91,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     for level in reversed(range(LEVELS)):
         limits = _refined(sized, F.broadcast(limits) if few else limits, BUCKET_BITS * level).checkpoint()
     plan = limits.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("source")
-    taken = sized.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("of")))
-    copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("long")
-    return taken.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    taken = rows.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("of")))
+    return taken.withColumn("copies", F.col("whole") + (F.col("place") < F.col("threshold")).cast("long"))
 
 
 def _refined(sized: DataFrame, limits: DataFrame, shift: int) -> DataFrame:
