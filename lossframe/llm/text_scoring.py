@@ -1,13 +1,16 @@
-"""Language-model scores of documents, by mixing hashed-context bit predictors.
+"""Language-model scores of documents, by mixing context-count bit predictors.
 
-The model predicts a text bit by bit.  For several lengths of context (``ORDERS``) it hashes that
-context, with the bits of the next byte seen so far, to a slot holding how often a 0 and a 1
-followed in the training texts.  The slots are counted over all training documents.  A logistic
-mixer turns the slots' odds into one probability; which of its weight sets is used depends on the
-bit's place and on the longest context with evidence.  A last table refines that probability by what
-really followed.  Mixer and table learn online, bit by bit in small steps, from a bounded sample of
-training texts, leaving out of the counts the very bit that is learned.  Scoring changes nothing, so
-a document's score does not depend on order or partitioning.
+The model predicts a text bit by bit.  For several lengths of context (``ORDERS``) it knows how often
+a 0 and a 1 followed that context and the bits of the next byte seen so far in the training texts.
+The counts are a table with a row for every byte and the bytes before it (an event), so they grow
+with the texts and no two contexts share a count.  A logistic mixer turns the counts' odds into one
+probability; which of its weight sets is used depends on the bit's place and on the longest context
+with evidence.  A last table refines that probability by what really followed.  Mixer and table are
+fitted to all events of all training texts, in a few rounds of Newton's method whose sums are
+aggregated over the partitions, leaving out of the counts the very bit that is learned.
+
+An event's probability does not depend on the document that holds it.  It is computed once, and the
+documents' events are joined to it; the most frequent ones are looked up in place.
 
 Beside it stands a unigram word score with add-one smoothing.  The ``FREQUENT`` most common words are
 looked up in place; the counts of all others are joined by key.
@@ -33,16 +36,15 @@ from lossframe.session import checkpoint_root
 #: Context lengths in bytes, one predictor each; 7 at most.
 ORDERS = (1, 2, 3, 4)
 LONGEST = max(ORDERS)
-SLOT_BITS = 19
 FREQUENT = 1 << 16
-#: The mixer learns from at most so many training texts of at most so many characters.
-SAMPLE_TEXTS = 128
-SAMPLE_CHARS = 20_000
-STEP = 512
+FREQUENT_EVENTS = 1 << 20
+ROUNDS = 3
 REFINER_STEPS = 33
-CACHE_BITS = 21
 MERGE_KEYS = 1 << 22
+CHUNK_EVENTS = 1 << 16
 END = np.uint64(1)
+#: Set in the hashes of words, and in no event.
+WORD = np.uint64(1 << 63)
 
 
 def _context_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -57,118 +59,206 @@ def _context_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(slots, bits) of each key's eight bits: slots by bit, order and key; bits by bit and key."""
-    byte = keys & np.uint64(255)
-    nodes = np.array([(np.uint64(256) | byte) >> np.uint64(8 - bit) for bit in range(8)])
-    bits = np.array([byte >> np.uint64(7 - bit) & np.uint64(1) for bit in range(8)]).astype(np.int64)
-    slots = np.empty((8, len(ORDERS), len(keys)), dtype=np.int64)
-    for i, order in enumerate(ORDERS):
-        context = keys >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
-        slots[:, i] = (ta.mix(context << np.uint64(8) | nodes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (i << SLOT_BITS)
-    return slots, bits
-
-
 class BitMixer:
-    """The mixed bit predictor over fixed slot counts."""
+    """The mixed bit predictor, given the counts of whole groups of events.
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS) + 1), 1.0 / len(ORDERS))
+    ``pairs`` has the counts of each byte after each other one.  Longer contexts are counted from the
+    events at hand, which must be all those that share their last two context bytes."""
+
+    def __init__(self, pairs: np.ndarray):
+        self.pairs = [pairs.reshape(256, 1 << known, -1).sum(axis=2) for known in range(9)]
+        self.weights = np.full((8, len(ORDERS) + 1, len(ORDERS) + 1), 1.0 / len(ORDERS))
         self.refined = np.tile(self._logistic(np.linspace(-8, 8, REFINER_STEPS)), (8, 1))
 
     @staticmethod
     def _logistic(odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-odds))
 
-    def _inputs(self, zeros: np.ndarray, ones: np.ndarray, bit) -> tuple[np.ndarray, np.ndarray]:
-        """The predictors' log odds with a bias, and the weight set, of each bit."""
-        odds = np.log((ones + 0.05) / (zeros + 0.05))
-        longest = ((zeros + ones) > 0).sum(axis=0)
-        return np.vstack([odds, np.full((1, odds.shape[1]), 0.3)]), bit * (len(ORDERS) + 1) + longest
+    def _counts(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """By number of known bits, order and key: how often the context came with these bits."""
+        counts = np.empty((9, len(ORDERS), len(keys)))
+        byte, before = (keys & np.uint64(255)).astype(np.int64), (keys >> np.uint64(8) & np.uint64(255)).astype(np.int64)
+        for i, order in enumerate(ORDERS):
+            if order == 1:
+                for known in range(9):
+                    counts[known, i] = self.pairs[known][before, byte >> 8 - known]
+                continue
+            events = keys & np.uint64((1 << 8 * (order + 1)) - 1)
+            by = np.argsort(events)
+            events, running = events[by], np.concatenate([[0], np.cumsum(times[by])])
+            for known in range(9):
+                nodes = events >> np.uint64(8 - known)
+                edges = np.concatenate([[0], np.flatnonzero(nodes[1:] != nodes[:-1]) + 1, [len(nodes)]])
+                counts[known, i, by] = np.repeat(np.diff(running[edges]), np.diff(edges))
+        return counts
+
+    def _bits(self, keys: np.ndarray, times: np.ndarray, learning: bool) -> Iterator[tuple]:
+        """For each bit: its place and value, the predictors' log odds with a bias, the weight set and the mixed odds."""
+        counts = self._counts(keys, times)
+        if learning:
+            keys, counts = keys[times > 0], counts[:, :, times > 0]
+        for bit in range(8):
+            value = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+            same, other = counts[bit + 1] - learning, counts[bit] - counts[bit + 1]
+            odds = np.log((same + 0.05) / (other + 0.05)) * (2 * value - 1)
+            sets = ((same + other) > 0).sum(axis=0)
+            inputs = np.vstack([odds, np.full((1, len(keys)), 0.3)])
+            yield bit, value, inputs, sets, (self.weights[bit, sets].T * inputs).sum(axis=0)
 
-    def _refine(self, odds: np.ndarray, bit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @staticmethod
+    def _place(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = (np.clip(odds, -7.999, 7.999) + 8) * ((REFINER_STEPS - 1) / 16)
         low = place.astype(np.int64)
-        part = place - low
-        return self.refined[bit, low] * (1 - part) + self.refined[bit, low + 1] * part, low, part
-
-    def learn(self, keys: np.ndarray) -> None:
-        for at in range(0, len(keys), STEP):
-            slots, bits = _slots(keys[at:at + STEP])
-            for bit in range(8):
-                zeros, ones = self.counts[:, slots[bit]]
-                zeros, ones = np.maximum(zeros - (bits[bit] == 0), 0), np.maximum(ones - (bits[bit] == 1), 0)
-                inputs, sets = self._inputs(zeros, ones, bit)
-                odds = (self.weights[sets].T * inputs).sum(axis=0)
-                error = bits[bit] - self._logistic(odds)
-                np.add.at(self.weights, sets, 0.002 * (error * inputs).T)
-                guess, low, part = self._refine(odds, bit)
-                near = low + (part > 0.5)
-                total = np.bincount(near, minlength=REFINER_STEPS)
-                ahead = np.bincount(near, bits[bit], minlength=REFINER_STEPS) - total * self.refined[bit]
-                self.refined[bit] += ahead / (total + 200)
-
-    def log10_probability(self, keys: np.ndarray) -> np.ndarray:
+        return low, place - low
+
+    def slopes(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """For each weight set, the first and second derivatives of the events' log probability."""
+        size = len(ORDERS) + 1
+        sums, often = np.zeros((8, size, size, size + 1)), times[times > 0]
+        for bit, value, inputs, sets, odds in self._bits(keys, times, True):
+            one = self._logistic(odds)
+            for chosen in range(size):
+                at = np.flatnonzero(sets == chosen)
+                part = inputs[:, at]
+                sums[bit, chosen, :, 0] = part @ ((value - one) * often)[at]
+                sums[bit, chosen, :, 1:] = part * (one * (1 - one) * often)[at] @ part.T
+        return sums
+
+    def step(self, sums: np.ndarray) -> None:
+        """One round of Newton's method; the start values count as much as a few bits."""
+        pull = 1.0 / len(ORDERS) - self.weights
+        self.weights += np.linalg.solve(sums[..., 1:] + np.eye(len(ORDERS) + 1), (sums[..., 0] + pull)[..., None])[..., 0]
+
+    def outcomes(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How many bits, and how many ones, came at each step of the refining table."""
+        sums, often = np.zeros((2, 8, REFINER_STEPS)), times[times > 0]
+        for bit, value, _, _, odds in self._bits(keys, times, True):
+            low, part = self._place(odds)
+            near = low + (part > 0.5)
+            sums[0, bit] = np.bincount(near, often, minlength=REFINER_STEPS)
+            sums[1, bit] = np.bincount(near, often * value, minlength=REFINER_STEPS)
+        return sums
+
+    def refine(self, sums: np.ndarray) -> None:
+        self.refined = (sums[1] + 200 * self.refined) / (sums[0] + 200)
+
+    def log10_probability(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Of each key's byte, given the bytes before it."""
-        slots, bits = _slots(keys)
         total = np.zeros(len(keys))
-        for bit in range(8):
-            inputs, sets = self._inputs(*self.counts[:, slots[bit]], bit)
-            odds = (self.weights[sets].T * inputs).sum(axis=0)
-            one = np.clip((self._logistic(odds) + self._refine(odds, bit)[0]) / 2, 1e-6, 1 - 1e-6)
-            total += np.log10(np.where(bits[bit] == 1, one, 1 - one))
+        for bit, value, _, _, odds in self._bits(keys, times, False):
+            low, part = self._place(odds)
+            refined = self.refined[bit, low] * (1 - part) + self.refined[bit, low + 1] * part
+            one = np.clip((self._logistic(odds) + refined) / 2, 1e-6, 1 - 1e-6)
+            total += np.log10(np.where(value == 1, one, 1 - one))
         return total
 
 
-def _merged(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Equal keys as one, with their times summed."""
-    found, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(times), minlength=len(found))
-
-
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slot counts of a partition's texts."""
-    counts = np.zeros((2, len(ORDERS) << SLOT_BITS))
+def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events of a partition's texts, each with its times; an event may come more than once."""
     keys, times = [], []
 
-    def add() -> None:
-        found, number = _merged(keys, times)
-        keys.clear(), times.clear()
-        for at in range(0, len(found), 1 << 17):
-            slots, bits = _slots(found[at:at + (1 << 17)])
-            weights = np.broadcast_to(number[at:at + (1 << 17)], bits.shape)
-            for value in (0, 1):
-                chosen = bits == value
-                for order in range(len(ORDERS)):
-                    np.add.at(counts[value], slots[:, order][chosen], weights[chosen])
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        found, where = np.unique(np.concatenate(keys), return_inverse=True)
+        return found, np.bincount(where, np.concatenate(times), minlength=len(found)).astype(np.int64)
+
+    def rows(found: np.ndarray, number: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(found), CHUNK_EVENTS):
+            part = slice(at, at + CHUNK_EVENTS)
+            yield pa.RecordBatch.from_arrays([pa.array(found[part].view(np.int64)), pa.array(number[part])], ["event", "n"])
 
     for batch in batches:
         for _, data, bounds in ta.text_slices(batch):
             found, number = np.unique(_context_keys(data, bounds), return_counts=True)
             keys.append(found), times.append(number)
             if sum(map(len, keys)) > MERGE_KEYS:
-                add()
+                found, number = merged()
+                keys[:], times[:] = [found], [number]
+                if len(found) > MERGE_KEYS // 2:
+                    yield from rows(found, number)
+                    keys.clear(), times.clear()
     if keys:
-        add()
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *[pa.array(row[used].astype(np.int64)) for row in counts]], ["slot", "zeros", "ones"])
-
-
-def learn_bit_mixer(training: DataFrame) -> BitMixer:
-    """The model of the texts of ``training`` (doc_id, text)."""
-    slots = (training.select("text").mapInArrow(_count_slots, "slot int, zeros long, ones long")
-             .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
-    counts = np.zeros((2, len(ORDERS) << SLOT_BITS), dtype=np.float32)
-    counts[:, slots.column("slot").to_numpy()] = slots.column("zeros").to_numpy(), slots.column("ones").to_numpy()
-    mixer = BitMixer(counts)
-    sample = (training.filter(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .select("text").limit(SAMPLE_TEXTS).toArrow())
-    for batch in sample.to_batches():
-        for _, data, bounds in ta.text_slices(batch):
-            mixer.learn(_context_keys(data, bounds))
-    return mixer
+        yield from rows(*merged())
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(keys, times in training, times in documents) of whole groups, from rows in order of their group."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([batch.column(name).to_numpy() for name in ("event", "n", "asked")])
+        size += batch.num_rows
+        if size >= CHUNK_EVENTS:
+            keys, *counts = map(np.concatenate, zip(*held))
+            group = keys >> 8 & 0xFFFF
+            cut = np.flatnonzero(group != group[-1])
+            cut = cut[-1] + 1 if len(cut) else 0
+            if cut:
+                yield keys[:cut].view(np.uint64), *[count[:cut] for count in counts]
+            held, size = [[keys[cut:], *[count[cut:] for count in counts]]], len(keys) - cut
+    if size:
+        keys, *counts = map(np.concatenate, zip(*held))
+        yield keys.view(np.uint64), *counts
+
+
+def event_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """(token, asked, value): each event of ``docs``, its times there and its log probability after ``training``."""
+    group = F.shiftright("event", 8).bitwiseAND(0xFFFF)
+    counted = [texts.select("text").mapInArrow(_count_events, "event long, n long") for texts in (training, docs)]
+    events = (counted[0].withColumn("asked", F.lit(0).cast("long"))
+              .union(counted[1].select("event", F.lit(0).cast("long"), "n")).withColumn("group", group)
+              .repartition("group").groupBy("group", "event").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked"))
+              .sortWithinPartitions("group").select("event", "n", "asked").checkpoint())
+    pairs = np.zeros(1 << 16)
+    for row in events.groupBy(F.col("event").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow().to_batches():
+        pairs[row.column("pair").to_numpy()] = row.column("n").to_numpy()
+    mixer = BitMixer(pairs)
+
+    def summed(measure: str, shape: tuple[int, ...]) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for keys, times, _ in _groups(batches):
+                sums += getattr(mixer, measure)(keys, times)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums.ravel())], ["i", "x"])
+
+        found, total = events.mapInArrow(add, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).toArrow(), np.zeros(shape)
+        total.ravel()[found.column("i").to_numpy()] = found.column("x").to_numpy()
+        return total
+
+    size = len(ORDERS) + 1
+    for _ in range(ROUNDS):
+        mixer.step(summed("slopes", (8, size, size, size + 1)))
+    mixer.refine(summed("outcomes", (2, 8, REFINER_STEPS)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, times, asked in _groups(batches):
+            wanted = asked > 0
+            values = mixer.log10_probability(keys, times)[wanted]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[wanted].view(np.int64)), pa.array(asked[wanted]), pa.array(values)],
+                                             ["token", "asked", "value"])
+
+    return events.mapInArrow(score, "token long, asked long, value double").checkpoint()
+
+
+def _most_frequent(events: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The events that come most often, at most FREQUENT_EVENTS, in order, and their values."""
+    level = F.floor(F.log2("asked")).cast("int")
+    least, room = 63, FREQUENT_EVENTS
+    for row in sorted(events.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    top = events.filter(level >= least).select("token", "value").toArrow()
+    keys = top.column("token").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], top.column("value").to_numpy()[order]
+
+
+def _found(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted ones are known, and their values (any value for the others)."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted), dtype=values.dtype)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return known[at] == wanted, values[at]
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -178,7 +268,7 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         starts, ends, bounds = ta.find_words(data, text_bounds)
         data = ta.LOWER_CASE[data]
         owners = np.concatenate([np.repeat(np.arange(len(rows)), np.diff(bounds)), np.arange(len(rows))])
-        yield rows, owners, np.concatenate([ta.word_hashes(data, starts, ends), np.full(len(rows), END)])
+        yield rows, owners, np.concatenate([ta.word_hashes(data, starts, ends), np.full(len(rows), END)]) | WORD
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,22 +287,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                       for rows in (docs, training)]
     counts = training.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    events = event_scores(docs, training)
     top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
     order = np.argsort(top.column("token").to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast(
-        (top.column("token").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order], learn_bit_mixer(training)))
-
-    def frequent(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, times, _ = shared.value
-        if not len(known):
-            return np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.int64)
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        return known[at] == tokens, times[at]
+        (top.column("token").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order], *_most_frequent(events)))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, owners, tokens in _tokens(batch):
-                left = ~frequent(tokens)[0]
+            for (_, data, bounds), (rows, owners, tokens) in zip(ta.text_slices(batch), _tokens(batch)):
+                owners = np.concatenate([owners, np.repeat(np.arange(len(rows)), np.diff(bounds))])
+                keys = _context_keys(data, bounds)
+                left = ~np.concatenate([_found(*shared.value[:2], tokens)[0], _found(*shared.value[2:], keys)[0]])
+                tokens = np.concatenate([tokens, keys])
                 order = np.lexsort((tokens[left], owners[left]))
                 owners, tokens = owners[left][order], tokens[left][order]
                 new = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (tokens[1:] != tokens[:-1])])[:len(tokens)])
@@ -222,21 +309,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                      pa.array(np.diff(np.append(new, len(tokens))), pa.int32())], ["doc_id", "version", "token", "times"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = shared.value[2]
-        seen, known = np.full(1 << CACHE_BITS, 2**64 - 1, dtype=np.uint64), np.zeros(1 << CACHE_BITS)
         for batch in batches:
             slices = zip(ta.text_slices(batch), _tokens(batch))
             for (rows, data, bounds), (_, owners, tokens) in slices:
-                keys = _context_keys(data, bounds)
-                place = (keys * np.uint64(ta.BASE) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-                missing = np.flatnonzero(seen[place] != keys)
-                values = known[place]
-                new, where = np.unique(keys[missing], return_inverse=True)
-                fresh = mixer.log10_probability(new)
-                values[missing] = fresh[where]
-                seen[place[missing]], known[place[missing]] = keys[missing], values[missing]
+                common, values = _found(*shared.value[2:], _context_keys(data, bounds))
+                values = np.where(common, values, 0.0)
                 running = np.concatenate([[0.0], np.cumsum(values)])
-                found, times = frequent(tokens)
+                found, times = _found(*shared.value[:2], tokens)
                 logs = np.where(found, np.log10(times + 1.0), 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("version"), pa.array(np.diff(bounds), pa.int64()),
@@ -247,17 +326,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     versioned = docs.withColumn("version", F.xxhash64("text"))
     copies = versioned.groupBy("doc_id", "version").agg(F.count("*").alias("copies"))
-    rest = (versioned.mapInArrow(rare, "doc_id long, version long, token long, times int").join(counts, "token")
+    values = counts.select("token", F.log10(F.col("n") + 1).alias("value")).union(events.select("token", "value"))
+    word = F.col("token") < 0
+    rest = (versioned.mapInArrow(rare, "doc_id long, version long, token long, times int").join(values, "token")
             .groupBy("doc_id", "version")
-            .agg(F.sum("times").alias("rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
-    rest = rest.join(copies, _same(rest, copies)).select(rest.doc_id.alias("_id"), rest.version.alias("_version"), "rare", "rare_logs", "copies")
+            .agg(F.sum(F.when(word, F.col("times"))).alias("rare"), F.sum(F.when(word, F.col("times") * F.col("value"))).alias("rare_logs"),
+                 F.sum(F.when(~word, F.col("times") * F.col("value"))).alias("rare_score")))
+    rest = rest.join(copies, _same(rest, copies)).select(rest.doc_id.alias("_id"), rest.version.alias("_version"), "rare", "rare_logs", "rare_score", "copies")
     scored = versioned.mapInArrow(score, "doc_id long, version long, n_bytes long, n_tokens long, common long, common_logs double, score double")
     part = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))
     return (scored.join(rest, scored.doc_id.eqNullSafe(rest._id) & (scored.version == rest._version), "left")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("common") + part("rare")).cast("long").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("common_logs") + part("rare_logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-                    "score"))
+                    (F.col("score") + part("rare_score")).alias("score")))
 
 
 def _same(left: DataFrame, right: DataFrame):

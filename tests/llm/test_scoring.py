@@ -1,15 +1,18 @@
 """Language identification, scoring, mixing and page text, on small made-up rows."""
 
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lossframe.llm import text_scoring
 from lossframe.llm.html_text import extract_text, visible_text
 from lossframe.llm.language_id import learn_profiles, predict_language
 from lossframe.llm.source_mixing import mix_sources
-from lossframe.llm.text_scoring import score_texts
+from lossframe.llm.text_scoring import BitMixer, score_texts
 
 
 def test_language_of_held_out_texts(spark, sf001):
@@ -40,6 +43,31 @@ def test_scores(spark):
     assert all(row.train_tokens == total for row in rows)
 
 
+def test_contexts_share_no_counts():
+    events = Counter(bytes(random.Random(i).choices(b"ab\xc3", k=5)) for i in range(500))
+    keys = np.array([int.from_bytes(event, "big") for event in events], dtype=np.uint64)
+    pairs = np.zeros(1 << 16)
+    for event, n in events.items():
+        pairs[event[3] << 8 | event[4]] += n
+    counts = BitMixer(pairs)._counts(keys, np.array(list(events.values())))
+    for i, event in enumerate(events):
+        for order in (1, 2, 3, 4):
+            for known in range(9):
+                assert counts[known, order - 1, i] == sum(
+                    n for other, n in events.items() if other[4 - order:4] == event[4 - order:4] and other[4] >> 8 - known == event[4] >> 8 - known)
+
+
+def test_long_texts_teach_the_mixer_and_rare_events_are_joined(spark, monkeypatch):
+    words = random.Random(1).choices(["tree", "house", "river", "stone", "bread", "water"], k=9000)
+    docs, training = [spark.createDataFrame([(1, " ".join(part))], "doc_id long, text string") for part in (words[:50], words[50:])]
+    score = lambda: score_texts(docs, training).first().score
+    learned = score()
+    monkeypatch.setattr(text_scoring, "FREQUENT_EVENTS", 0)
+    assert score() == pytest.approx(learned)
+    monkeypatch.setattr(text_scoring, "ROUNDS", 0)
+    assert score() < learned
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), source) for i, source in enumerate(["a"] * 900 + ["b"] * 300 + [None] * 20 + ["c"] * 300)]
     docs = spark.createDataFrame([*rows, (-1, None, "a"), (-2, "", "b")], "doc_id long, text string, source string")
