@@ -2,12 +2,14 @@
 
 Each document has a fixed pseudo-random place between 0 and 1, from a hash of its id.  A source
 whose target is ``r`` times its size gives every document floor(r) times, and once more those
-placed below a threshold.  Thresholds are nested: a smaller budget takes a subset.
+placed below a threshold.
 
 The threshold comes from histograms, without sorting documents: words are summed by source and
 leading hash bits, the running total shows the bucket in which the budget runs out, and only that
-bucket is split by the next bits.  Each level divides the bucket by 4096; after the last one, what
-is left undecided is a single hash value, taken if that brings the source nearer its target.
+bucket is split by the next bits.  Each level divides the bucket by 4096; after the last one, the
+threshold stands at a single hash value that does not fit.  It is passed over, and what is left of
+the budget goes to those behind it that fit, in order of place.  At the end the smallest one left is
+taken too if that brings the source nearer its target.
 
 Targets share the corpus total by weight; a target stops at ``most`` times its source's size and
 the excess goes to the others by weight.  Sources are taken in code-point order, null last, and
@@ -29,10 +31,16 @@ WEIGHTS = (1, 2, 3)
 MOST = 3
 BUCKET_BITS = 12
 LEVELS = 4
+#: So many places behind a threshold are tried one by one; if budget is left then, the threshold moves on.
+AHEAD = 1024
 #: Up to so many sources their budgets are broadcast; more are joined by key.
 FEW_SOURCES = 10_000
 
 
+def _no_places() -> Column:
+    return F.array().cast("array<bigint>")
+
+
 def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for null."""
     words = F.size(F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), "[ \\t-\\r]+"))
@@ -86,13 +94,53 @@ def _taken(rows: DataFrame, sized: DataFrame, weights: tuple[int, ...], most: in
     targets = source_targets(sized, weights, most).checkpoint()
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     limits = targets.select(F.col("source").alias("of"), whole.alias("whole"), F.lit(0).cast("long").alias("threshold"),
-                            (F.col("target") - whole * F.col("source_size")).alias("budget"))
+                            (F.col("target") - whole * F.col("source_size")).alias("budget"), _no_places().alias("skipped"))
     few = targets.count() <= FEW_SOURCES
-    for level in reversed(range(LEVELS)):
-        limits = _refined(sized, F.broadcast(limits) if few else limits, BUCKET_BITS * level).checkpoint()
+    while True:
+        for level in reversed(range(LEVELS)):
+            limits = _refined(sized, F.broadcast(limits) if few else limits, BUCKET_BITS * level).checkpoint()
+        filled = _filled(sized, F.broadcast(limits) if few else limits).checkpoint()
+        if not filled.filter("more").count():
+            break
+        limits = filled.select("of", "whole", (F.col("threshold") + F.col("more").cast("long")).alias("threshold"), "budget",
+                               F.when(F.col("more"), F.concat("skipped", F.array("threshold"))).otherwise(F.col("skipped")).alias("skipped"))
+    limits = _nearest(sized, F.broadcast(filled) if few else filled)
     plan = limits.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("source")
     taken = rows.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("of")))
-    return taken.withColumn("copies", F.col("whole") + (F.col("place") < F.col("threshold")).cast("long"))
+    once = ((F.col("place") < F.col("threshold")) & ~F.array_contains("skipped", F.col("place"))) | F.array_contains("also", F.col("place"))
+    return taken.withColumn("copies", F.col("whole") + once.cast("long"))
+
+
+def _behind(sized: DataFrame, limits: DataFrame) -> DataFrame:
+    """The words of each place from its source's threshold on."""
+    return (sized.filter("size > 0").join(limits, F.col("source").eqNullSafe(F.col("of"))).filter("place >= threshold")
+            .groupBy("source", "place").agg(F.sum("size").alias("words")))
+
+
+def _filled(sized: DataFrame, limits: DataFrame) -> DataFrame:
+    """``limits`` with the places behind the threshold that are taken ``also``, the budget ``left`` after
+    them, and whether ``more`` than AHEAD places would have to be tried."""
+    order = Window.partitionBy("source").orderBy("place")
+    ahead = (_behind(sized, limits).join(limits, F.col("source").eqNullSafe(F.col("of"))).filter("words <= budget")
+             .select("source", "place", "words").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= AHEAD)
+             .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("place", "words"))).alias("ahead")))
+    start = F.struct(F.col("budget").alias("left"), _no_places().alias("also"))
+    take = lambda state, next_one: F.when(next_one.words <= state.left, F.struct(
+        (state.left - next_one.words).alias("left"), F.concat(state.also, F.array(next_one.place)).alias("also"))).otherwise(state)
+    walked = (limits.join(ahead, F.col("source").eqNullSafe(F.col("of")), "left")
+              .withColumn("end", F.coalesce(F.aggregate("ahead", start, take), start)))
+    more = F.coalesce((F.size("ahead") == AHEAD) & (F.col("end.left") >= 1), F.lit(False))
+    return walked.select("of", "whole", "threshold", "budget", "skipped", "end.left", "end.also", more.alias("more"))
+
+
+def _nearest(sized: DataFrame, filled: DataFrame) -> DataFrame:
+    """``filled`` with the smallest place left taken too where over half of it fits."""
+    rest = (_behind(sized, filled).join(filled, F.col("source").eqNullSafe(F.col("of")))
+            .filter(~F.array_contains("also", F.col("place")))
+            .groupBy("source").agg(F.min(F.struct("words", "place")).alias("next")))
+    also = F.when(F.col("next.words") < 2 * F.col("left"), F.concat("also", F.array("next.place"))).otherwise(F.col("also"))
+    return (filled.join(rest, F.col("source").eqNullSafe(F.col("of")), "left")
+            .select("of", "whole", "threshold", "skipped", also.alias("also")).checkpoint())
 
 
 def _refined(sized: DataFrame, limits: DataFrame, shift: int) -> DataFrame:
@@ -104,9 +152,7 @@ def _refined(sized: DataFrame, limits: DataFrame, shift: int) -> DataFrame:
               .filter((F.col("place") >= F.col("threshold")) & (bucket < 1 << BUCKET_BITS))
               .groupBy("of", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
     running = F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))
-    # The last level decides on single places: one is paid for when over half of it fits.
-    upto = running - (F.lit(0) if shift else F.col("words") / 2)
-    over = (counts.withColumn("upto", upto).withColumnRenamed("of", "source")
+    over = (counts.withColumn("upto", running).withColumnRenamed("of", "source")
             .join(limits, F.col("source").eqNullSafe(F.col("of"))).groupBy("of")
             .agg(F.min(F.when(F.col("upto") > F.col("budget"), F.col("bucket"))).alias("first_over"),
                  F.max(F.when(F.col("upto") <= F.col("budget"), F.col("upto"))).alias("paid"))
@@ -114,7 +160,7 @@ def _refined(sized: DataFrame, limits: DataFrame, shift: int) -> DataFrame:
     steps = F.coalesce("first_over", F.lit(1 << BUCKET_BITS))
     return (limits.join(over, F.col("source").eqNullSafe(F.col("of")), "left")
             .select("of", "whole", (F.col("threshold") + steps * width).alias("threshold"),
-                    (F.col("budget") - F.coalesce("paid", F.lit(0))).alias("budget")))
+                    (F.col("budget") - F.coalesce("paid", F.lit(0))).alias("budget"), "skipped"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossframe.llm import text_scoring
+from lossframe.llm import source_mixing, text_scoring
 from lossframe.llm.html_text import extract_text, visible_text
 from lossframe.llm.language_id import learn_profiles, predict_language
 from lossframe.llm.source_mixing import mix_sources
@@ -84,6 +84,15 @@ def test_sources_come_near_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_long_document_does_not_end_its_source(spark, monkeypatch):
+    rows = [(i, "w " * (5000 if i == 0 else 5), "a" if i <= 1000 else "b") for i in range(1601)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for ahead in (1024, 64):
+        monkeypatch.setattr(source_mixing, "AHEAD", ahead, raising=False)
+        sources = mix_sources(docs).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect()
+        assert all(abs(row.taken - row.target) <= 5 for row in sources)
+
+
 def test_visible_text_keeps_the_layout(spark):
     page = """<head><title>t</title></head><h1>Head</h1>in <b>line</b>&amp;more<p>one<p>two<br>three<ul><li>a<li>b<ol start=3><li>c</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><div style="display:none">no</div><i hidden>no</i><script>"</p>"</script></section>end"""
