@@ -173,8 +173,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     anchor_blocks = max(1, math.ceil((counts["anchors"] or 0) / most))
 
     def in_blocks(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return (table.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(own_blocks)))
+        """Each row in its own block, once for every block of the other side.  Both sides must number
+        their blocks in the same type: Spark deals an int and a long to different tasks."""
+        return (table.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(own_blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))))
 
     def compared(anchors: DataFrame, search: Callable[[Block, Block], list[tuple]], names: list[str]) -> DataFrame:

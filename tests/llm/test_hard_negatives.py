@@ -39,8 +39,13 @@ def _expected(rows):
 def test_hard_negatives_match_a_plain_search(spark, monkeypatch, block_values):
     monkeypatch.setattr(hard_negatives, "BLOCK_VALUES", block_values)
     vectors = spark.createDataFrame([(*row, 1, 2) for row in _rows()], SCHEMA)
-    got = mine_hard_negatives(vectors, F.col("vec_id") % 10 == 0)
-    assert sorted(map(tuple, got.collect())) == _expected(_rows())
+    # Adaptive execution would put all blocks of so small a table into one task.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = mine_hard_negatives(vectors, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(map(tuple, got)) == _expected(_rows())
 
 
 def test_no_rows_or_no_anchors_give_no_negatives(spark):
