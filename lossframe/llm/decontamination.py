@@ -27,7 +27,7 @@ WINDOW = 10
 GRAM = 5
 #: Up to so many rows, hashes, windows or ids are broadcast; more are joined by key.
 BROADCAST_ROWS = 500_000
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,8 +42,7 @@ def _each(count: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _fingerprints(text: Column, window: int, gram: int, every_word: bool) -> Column:
-    """The winnowed k-gram hashes of a text, and the hash of each word if asked for.  Here all
-    letters are lower-cased, which is faster and can only add candidates."""
+    """The winnowed k-gram hashes of a text, and the hash of each word if asked for."""
     def winnow(hashes: Column) -> Column:
         grams = _each(F.size(hashes) - gram + 1, lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(gram)]))
         near = window - gram + 1
@@ -51,11 +50,17 @@ def _fingerprints(text: Column, window: int, gram: int, every_word: bool) -> Col
         kept = F.when(F.size(hashes) >= window, F.array_distinct(kept)).otherwise(F.array().cast("array<bigint>"))
         return F.concat(kept, F.array_distinct(hashes)) if every_word else kept
 
-    return _with(F.transform(_split(F.lower(text)), lambda word: F.xxhash64(word)), winnow)
+    return _with(F.transform(_split(text), lambda word: F.xxhash64(_rough(word))), winnow)
 
 
-def _split(lowered: Column) -> Column:
-    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, BETWEEN_WORDS), "")
+
+
+def _rough(word: Column) -> Column:
+    """A word with all letters lower-cased, which is faster and can only add candidates.  Whole texts must not be
+    lower-cased so: a capital sigma changes to one of two letters, depending on what stands beside it."""
+    return F.lower(word)
 
 
 def _words(text: Column) -> Column:
@@ -92,7 +97,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         return docs.select("doc_id", F.xxhash64("text").alias("version"), F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"))).alias("spans"),
                            F.array(F.lit("")).alias("item_ids")).limit(0)
 
-    longest = F.array_max(F.transform(_split(F.lower("text")), lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    longest = F.array_max(F.transform(_split(F.col("text")), lambda word: F.struct(F.length(_rough(word)), _rough(word).alias("word"))))["word"]
     marks = F.when(F.col("n") >= window, _fingerprints(F.col("text"), window, gram, False)).otherwise(F.array(F.xxhash64(longest)))
     marks = items.select(F.explode(marks).alias("mark")).distinct().checkpoint()
     candidates = (docs.select("doc_id", F.explode(_fingerprints(F.col("text"), window, gram, lengths[0] < window)).alias("mark"))

@@ -112,6 +112,14 @@ def test_benchmark_windows_are_marked(spark, docs):
         assert (row.n_hit, row.item_ids) == (len(hit), sorted(found))
 
 
+def test_letters_that_change_with_their_neighbours_are_the_same_word(spark):
+    """A capital sigma at the end of a word has a small form of its own; only A-Z are lower-cased."""
+    words = [f"ΛΟΓΟΣ{'ΑΒΓΔΕΖΗΘΙΚ'[i]}Σ" for i in range(10)]
+    docs = spark.createDataFrame([(1, ".".join(words)), (2, " ".join(words)), (3, "ΟΣ.a")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "ΟΣ")], "item_id long, text string")
+    assert {row.doc_id: row.n_hit for row in mark_contaminated(docs, items).collect()} == {1: 10, 2: 10, 3: 1}
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((5, 16))

@@ -64,4 +64,4 @@ def test_plans_stay_small_over_many_rounds(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "TOLERANCE", 0)
     docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', cast(1 + 3000 * pow(rand(3), 4) as int)) as text", "concat('s', id % 3) as source")
     plan = mix_sources(docs)._jdf.queryExecution().optimizedPlan()
-    assert plan.stats().sizeInBytes().bitLength() < 200
+    assert int(str(plan.stats().sizeInBytes())).bit_length() < 200
