@@ -6,7 +6,7 @@ least ``similarity``; a line goes when any earlier one (by doc_id, then line num
 Lines with equal sets are one entry, standing at its first line.  The words of an entry are ordered
 by rarity, and a match must share a word among the rarest of both: only those are joined.  A pair is
 dropped before its sets are compared when its sizes differ too much, when too many words come before
-the shared one, or when 128 parity bits of the two sets already differ in more places than the sets may.
+the shared one, or when 64 parity bits of the two sets already differ in more places than the sets may.
 
 Large groups of near copies are settled first: each of their entries is compared with the group's
 earliest, found by the smallest hashes of their words.  Only entries still unmatched look for others.
@@ -95,10 +95,19 @@ def _with_lists(docs: DataFrame, lines: DataFrame, name: str, how: str = "left")
     return docs.join(F.broadcast(lists) if few else lists, "doc_id", how)
 
 
-def _parity_bits(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """Two words of 64 bits for each set: every member flips one of the 128."""
-    bits, upper = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(57) & np.uint64(1)).astype(bool)
-    return [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), first[:-1]).view(np.int64) for half in (upper, ~upper)]
+def _parity_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """64 bits for each set: every member flips one of them."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first[:-1]).view(np.int64)
+
+
+def _rarest(hashes: np.ndarray, first: np.ndarray, similarity: float) -> pa.ListArray:
+    """For each set, 32 bits of the hash of each word by which it must be found: a match leaves at most
+    size - ceil(similarity * size) words unshared."""
+    sizes = np.diff(first)
+    kept = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+    ends = np.cumsum(kept)
+    words = hashes[np.arange(ends[-1]) + np.repeat(first[:-1] - ends + kept, kept)]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words.astype(np.uint32).view(np.int32)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -115,7 +124,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                     yield rows, np.searchsorted(row, np.arange(len(rows) + 1)), rows.column("doc_id").take(pa.array(row)), line, words, first
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each line with a hash of its set, its parity bits, and two groups: each the smallest word by two orders, and the rough size."""
+        """Each line with a hash of its set, its parity bits, its rarest words, and two groups: each the smallest word by two orders, and the rough size."""
         for _, _, ids, line, words, first in sets_of(batches):
             hashes, sizes = ta.mix(words), np.diff(first)
             band = np.floor(np.log(sizes) / -np.log(similarity)).astype(np.uint64)
@@ -124,22 +133,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             keys += [ta.mix(ta.mix(one + band) + other) for one, other in (least[:2], least[2:])]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(line, pa.int32()), pa.array(np.diff(first), pa.int32()), *[pa.array(key.view(np.int64)) for key in keys],
-                 *[pa.array(bits) for bits in _parity_bits(hashes, first)]], ["doc_id", "line", "size", "key", "group", "other_group", "bits", "more_bits"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rarest words of each entry.  The size is negative where the entry is known to repeat another."""
-        for rows, bounds, ids, line, words, first in sets_of(batches):
-            sizes = np.diff(first)
-            # A match leaves at most size - ceil(similarity * size) words unshared.
-            kept = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-            kept[ta.listed(rows, bounds, line.astype(np.uint64), "copies")] = 0
-            signed = np.where(ta.listed(rows, bounds, line.astype(np.uint64), "settled"), -sizes, sizes)
-            owner = np.repeat(np.arange(len(sizes)), kept)
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(kept) - kept, kept)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[first[owner] + place].astype(np.int64)), ids.take(pa.array(owner)), pa.array(line[owner], pa.int32()),
-                 pa.array(place, pa.int32()), pa.array(signed[owner], pa.int32()), *[pa.array(bits[owner]) for bits in _parity_bits(ta.mix(words), first)]],
-                ["word", "doc_id", "line", "place", "size", "bits", "more_bits"])
+                 pa.array(_parity_bits(hashes, first)), _rarest(hashes, first, similarity)], ["doc_id", "line", "size", "key", "group", "other_group", "bits", "rarest"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, ids, line, words, first in sets_of(batches):
@@ -160,23 +154,26 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # What two entries x and y must fulfil before their sets are compared.  A negative size only fails for x.
     size, other = F.col("x.size"), F.abs("y.size")
     needed = _overlap_needed(similarity, size, other)
-    differing = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) + F.bit_count(F.col("x.more_bits").bitwiseXOR(F.col("y.more_bits")))
+    differing = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")))
     later = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
     possible = later & (F.least(size, other) >= needed) & (differing <= size + other - 2 * needed)
     pair = [F.struct("x.doc_id", "x.line").alias("entry"), F.struct("y.doc_id", "y.line").alias("earlier")]
 
-    lines = stored(docs.mapInArrow(identify, "doc_id long, line int, size int, key long, group long, other_group long, bits long, more_bits long"), "lines")
-    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "group", "other_group", "bits", "more_bits")).alias("first")), "first-lines")
+    lines = stored(docs.mapInArrow(identify, "doc_id long, line int, size int, key long, group long, other_group long, bits long, rarest array<int>"), "lines")
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "group", "other_group", "bits")).alias("first")), "first-lines")
     copies = lines.select("key", "doc_id", "line").join(firsts.select("key", F.struct("first.doc_id", "first.line").alias("first")), "key")
     copies = stored(copies.filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"), "copied-lines")
 
     members = firsts.select("first.*").withColumn("group", F.explode(F.array("group", "other_group"))).drop("other_group")
-    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", "bits", "more_bits")).alias("first"))
+    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", "bits")).alias("first"))
     large = stored(large.filter(F.col("n") > LARGE_GROUP).select("group", "first.*"), "large-groups")
     settled = matched(members.alias("x").join(large.alias("y"), (F.col("x.group") == F.col("y.group")) & possible).select(*pair))
 
-    marked = _with_lists(_with_lists(docs, copies, "copies"), settled, "settled")
-    rare = marked.mapInArrow(rare_words, "word long, doc_id long, line int, place int, size int, bits long, more_bits long")
+    # The size is negative where an entry is known to repeat another.
+    marked = _with_lists(_with_lists(lines.select("doc_id", "line", "size", "bits", "rarest"), copies, "copies"), settled, "settled")
+    listed = lambda name: F.coalesce(F.array_contains(name, F.col("line").cast("long")), F.lit(False))
+    rare = (marked.filter(~listed("copies")).withColumn("size", F.when(listed("settled"), -F.col("size")).otherwise(F.col("size")))
+            .select("doc_id", "line", "size", "bits", F.posexplode("rarest").alias("place", "word")))
     # Both sides are the same rows, so that they share one shuffle.
     in_reach = F.col("x.place") + F.col("y.place") <= size + other - 2 * needed
     near = matched(rare.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & in_reach & possible).select(*pair))
