@@ -6,7 +6,7 @@ least ``similarity``; a line goes when any earlier one (by doc_id, then line num
 Lines with equal sets are one entry, standing at its first line.  The words of an entry are ordered
 by rarity, and a match must share a word among the rarest of both: only those are joined.  A pair is
 dropped before its sets are compared when its sizes differ too much, when too many words come before
-the shared one, or when 64 parity bits of the two sets already differ in more places than the sets may.
+the shared one, or when 128 parity bits of the two sets already differ in more places than the sets may.
 
 Large groups of near copies are settled first: each of their entries is compared with the group's
 earliest, found by the smallest hashes of their words.  Only entries still unmatched look for others.
@@ -38,6 +38,8 @@ BROADCAST_LINES = 1_000_000
 #: Entries that share a smallest hash with more others than this are compared with the earliest first.
 LARGE_GROUP = 16
 LINE_BLOCK = 1 << 17
+#: The columns of parity bits.
+PARITY = ("bits", "more_bits")
 
 
 def _bucket_ranks(docs: DataFrame) -> np.ndarray:
@@ -95,9 +97,10 @@ def _with_lists(docs: DataFrame, lines: DataFrame, name: str, how: str = "left")
     return docs.join(F.broadcast(lists) if few else lists, "doc_id", how)
 
 
-def _parity_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64 bits for each set: every member flips one of them."""
-    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first[:-1]).view(np.int64)
+def _parity_bits(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Some words of 64 bits for each set: every member flips one of all the bits."""
+    bits, word = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(32) & np.uint64(0xFFFF)) % np.uint64(len(PARITY))
+    return [np.bitwise_xor.reduceat(np.where(word == n, bits, np.uint64(0)), first[:-1]).view(np.int64) for n in range(len(PARITY))]
 
 
 def _rarest(hashes: np.ndarray, first: np.ndarray, similarity: float) -> pa.ListArray:
@@ -133,7 +136,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             keys += [ta.mix(ta.mix(one + band) + other) for one, other in (least[:2], least[2:])]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(line, pa.int32()), pa.array(np.diff(first), pa.int32()), *[pa.array(key.view(np.int64)) for key in keys],
-                 pa.array(_parity_bits(hashes, first)), _rarest(hashes, first, similarity)], ["doc_id", "line", "size", "key", "group", "other_group", "bits", "rarest"])
+                 *map(pa.array, _parity_bits(hashes, first)), _rarest(hashes, first, similarity)],
+                ["doc_id", "line", "size", "key", "group", "other_group", *PARITY, "rarest"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, ids, line, words, first in sets_of(batches):
@@ -154,26 +158,26 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # What two entries x and y must fulfil before their sets are compared.  A negative size only fails for x.
     size, other = F.col("x.size"), F.abs("y.size")
     needed = _overlap_needed(similarity, size, other)
-    differing = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")))
+    differing = sum(F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PARITY)
     later = (F.col("y.doc_id") < F.col("x.doc_id")) | (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line") < F.col("x.line"))
     possible = later & (F.least(size, other) >= needed) & (differing <= size + other - 2 * needed)
     pair = [F.struct("x.doc_id", "x.line").alias("entry"), F.struct("y.doc_id", "y.line").alias("earlier")]
 
-    lines = stored(docs.mapInArrow(identify, "doc_id long, line int, size int, key long, group long, other_group long, bits long, rarest array<int>"), "lines")
-    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "group", "other_group", "bits")).alias("first")), "first-lines")
+    lines = stored(docs.mapInArrow(identify, f"doc_id long, line int, size int, key long, group long, other_group long, {' long, '.join(PARITY)} long, rarest array<int>"), "lines")
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "group", "other_group", *PARITY)).alias("first")), "first-lines")
     copies = lines.select("key", "doc_id", "line").join(firsts.select("key", F.struct("first.doc_id", "first.line").alias("first")), "key")
     copies = stored(copies.filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"), "copied-lines")
 
     members = firsts.select("first.*").withColumn("group", F.explode(F.array("group", "other_group"))).drop("other_group")
-    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", "bits")).alias("first"))
+    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", *PARITY)).alias("first"))
     large = stored(large.filter(F.col("n") > LARGE_GROUP).select("group", "first.*"), "large-groups")
     settled = matched(members.alias("x").join(large.alias("y"), (F.col("x.group") == F.col("y.group")) & possible).select(*pair))
 
     # The size is negative where an entry is known to repeat another.
-    marked = _with_lists(_with_lists(lines.select("doc_id", "line", "size", "bits", "rarest"), copies, "copies"), settled, "settled")
+    marked = _with_lists(_with_lists(lines.select("doc_id", "line", "size", *PARITY, "rarest"), copies, "copies"), settled, "settled")
     listed = lambda name: F.coalesce(F.array_contains(name, F.col("line").cast("long")), F.lit(False))
     rare = (marked.filter(~listed("copies")).withColumn("size", F.when(listed("settled"), -F.col("size")).otherwise(F.col("size")))
-            .select("doc_id", "line", "size", "bits", F.posexplode("rarest").alias("place", "word")))
+            .select("doc_id", "line", "size", *PARITY, F.posexplode("rarest").alias("place", "word")))
     # Both sides are the same rows, so that they share one shuffle.
     in_reach = F.col("x.place") + F.col("y.place") <= size + other - 2 * needed
     near = matched(rare.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & in_reach & possible).select(*pair))
