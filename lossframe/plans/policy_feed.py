@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lossframe.functions import cap_text
 from lossframe.operators.rules import ANY, first_match, map_or_keep
-from lossframe.sources import Tables, write_feed_csv, write_key_list, write_tsv
+from lossframe.sources import Tables, write_key_list, write_ordered_csv, write_tsv
 
 DEFAULT_SYSTEM = "HPS2"
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 10, 6, 30, 0)
@@ -275,9 +275,9 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     blank = F.lit("")
     layout = [
         ("POLICY-REF", s50("policy_number")), ("POLICY-PROD", F.lit("HE")),
-        ("POLICY-SEQ", F.col("policy_sequence").cast("int")),
+        ("POLICY-SEQ", F.col("policy_sequence").cast("string")),
         ("TRANS-DATE", ddmmyyyy("created")), ("TRANS-TIME", F.date_format("created_time", time_pattern)),
-        ("AMEND-SEQ", F.col("policy_sequence").cast("int")),
+        ("AMEND-SEQ", F.col("policy_sequence").cast("string")),
         ("TRANS-TYPE", s50("trans_type")), ("TRANS-DESC", s50("trans_desc")),
         ("POLICY-STATUS", s50("policy_status")), ("SCHEME", s50("scheme")), ("BRAND", s50("feed_brand")),
         ("INCEP-DATE", ddmmyyyy("contract_start")), ("INCEP-TIME", F.lit(start_time)),
@@ -307,7 +307,7 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     head_cols = [F.col("header").alias("POLICY-REF")]
     for name, _ in layout[1:]:
         if name in ("POLICY-SEQ", "AMEND-SEQ"):
-            head_cols.append(F.lit(None).cast("int").alias(name))
+            head_cols.append(F.lit(None).cast("string").alias(name))
         else:
             head_cols.append(F.lit("").alias(name))
     header = header.select(*head_cols).withColumn("_kind", F.lit(0))
@@ -330,9 +330,12 @@ def policy_feed_v1(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
     return policy_feed(Tables(spark, data_dir), run_ts, 1, system, policies)
 
 
-def export_policy_feed(feed: DataFrame, out_path: str) -> None:
-    """Write the feed as one comma-separated file, header record first."""
-    write_feed_csv(feed, out_path, header=True, single_file=True)
+def export_policy_feed(feed: DataFrame, out_path: str, records_per_file: int = 5_000_000) -> None:
+    """Write the feed as comma-separated part files that make one feed when read in order of
+    their names: the column names and the control record come first, in the first file.  The
+    files are written in parallel, each with ``records_per_file`` records at most."""
+    control = F.col("POLICY-PROD") == ""
+    write_ordered_csv(feed, out_path, first=control, records_per_file=records_per_file)
 
 
 # --- side extracts --------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from lossframe.sources.tables import SCHEMAS, Tables, read_table
 from lossframe.sources.files import (read_extract, write_feed_csv, write_key_list,
-                                     write_table, write_tsv)
+                                     write_ordered_csv, write_table, write_tsv)
 
 __all__ = ["SCHEMAS", "Tables", "read_table", "read_extract", "write_feed_csv",
-           "write_key_list", "write_table", "write_tsv"]
+           "write_key_list", "write_ordered_csv", "write_table", "write_tsv"]

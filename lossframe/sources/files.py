@@ -8,7 +8,7 @@ columns by position to an explicit schema so identifiers such as ``007`` keep th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,25 @@ def write_feed_csv(df: DataFrame, path: str, header: bool = True, single_file: b
      .csv(path))
 
 
+def write_ordered_csv(df: DataFrame, path: str, first: Column, records_per_file: int = 0,
+                      mode: str = "errorifexists") -> None:
+    """Comma-separated part files, written in parallel, that make one file when put together in
+    order of their names.
+
+    ``df`` must be sorted as a whole, with text columns only: a sorted result has one range of
+    rows in each partition, and each partition is one part file (or several, numbered, where it
+    has more than ``records_per_file`` rows; 0 sets no limit).  Every row is written where it
+    stands, so nothing is shuffled again.  ``first`` holds for the one row that comes first, such
+    as a control record; the column names are written as a line before it.  A result without such
+    a row has no line of names.
+    """
+    names = F.struct(*[F.lit(name).alias(name) for name in df.columns])
+    row = F.struct(*[F.col(f"`{name}`").alias(name) for name in df.columns])
+    lines = df.select(F.inline(F.when(first, F.array(names, row)).otherwise(F.array(row))))
+    (lines.write.mode(mode).options(**_TEXT_OPTIONS).option("header", "false").option("sep", ",").option("quote", '"')
+     .option("maxRecordsPerFile", records_per_file).csv(path))
+
+
 def write_tsv(df: DataFrame, path: str, header: bool = True, line_sep: str = "\n",
               single_file: bool = False, mode: str = "errorifexists") -> None:
     """Tab-separated extract; ``line_sep="\\r\\n"`` gives the CRLF endings of the reports."""

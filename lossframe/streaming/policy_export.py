@@ -2,20 +2,21 @@
 
 The eligible transaction stream (static lookups joined to the streaming fact) is deduplicated
 per (policy_number, policy_sequence); the state store keeps every key sent, so a transaction that
-arrives late is still sent, and sent once.  Each micro-batch is committed as its own dated folder
-``batch_id=<id>/attempt=<yyyyMMdd>_<token>``; a restart resumes after the last committed batch with
-neither repeats nor gaps.
+arrives late is still sent, and sent once.  All batches of a run go to one dated folder
+``run=<yyyyMMdd>_<token>``; a restart resumes after the last committed batch with neither repeats nor
+gaps.  Each commit notes the latest creation time that it sent, for reports; it never filters anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe.plans.policy_feed import DATE_ROLES
-from lossframe.streaming.tables import read_batches, use_rocksdb_state, write_batch
+from lossframe.streaming.tables import highest_committed, read_batches, use_rocksdb_state, write_batch
 
 
 def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, system: str) -> DataFrame:
@@ -31,15 +32,17 @@ def eligible_stream(stream: DataFrame, brand: DataFrame, cal_day: DataFrame, sys
 def run_policy_export(spark: SparkSession, stream: DataFrame, brand: DataFrame, cal_day: DataFrame,
                       checkpoint_dir: str, out_dir: str, system: str = "HPS2",
                       available_now: bool = True, run_date: dt.date | None = None):
-    """Send what is new.  Records carry ``run_date``, or the date on which their batch ran."""
+    """Send what is new.  Records carry ``run_date``, or the date on which the run began."""
     use_rocksdb_state(spark)
     records = (eligible_stream(stream, brand, cal_day, system)
                .dropDuplicates(["policy_number", "policy_sequence"]))
 
+    day = run_date or dt.date.today()
+    run = f"{day:%Y%m%d}_{uuid.uuid4().hex[:8]}"
+
     def export(batch: DataFrame, batch_id: int) -> None:
-        day = (run_date or dt.date.today()).isoformat()
-        write_batch(spark, batch.withColumn("run_date", F.lit(day)), f"{out_dir}/runs", batch_id,
-                    label=day.replace("-", ""))
+        write_batch(spark, batch.withColumn("run_date", F.lit(day.isoformat())), f"{out_dir}/runs", batch_id,
+                    run=run, high="exported_time")
 
     writer = (records.writeStream.outputMode("append").foreachBatch(export)
               .option("checkpointLocation", checkpoint_dir))
@@ -53,3 +56,9 @@ def read_exports(spark: SparkSession, out_dir: str) -> DataFrame:
     runs = read_batches(spark, f"{out_dir}/runs",
                         "policy_number string, policy_sequence int, exported_time timestamp, run_date string")
     return runs.select("policy_number", "policy_sequence", "exported_time")
+
+
+def last_exported_time(spark: SparkSession, out_dir: str) -> dt.datetime | None:
+    """The latest creation time of all transactions sent so far."""
+    latest = highest_committed(spark, f"{out_dir}/runs")
+    return dt.datetime.fromisoformat(latest) if latest else None

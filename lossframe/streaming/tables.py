@@ -81,14 +81,25 @@ def commit_new_version(spark: SparkSession, df: DataFrame, root: str, meta: dict
 
 # --- per-batch outputs of a stream ------------------------------------------------------------
 
-def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, label: str = "") -> None:
-    """Write one micro-batch's output to a fresh attempt folder (named with ``label``, for
-    example the run date) and commit it.  A replayed batch writes another attempt with the
-    same content; readers take one per batch."""
-    folder = f"batch_id={batch_id}/attempt={label + '_' if label else ''}{uuid.uuid4().hex[:12]}"
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, run: str = "",
+                high: str | None = None) -> None:
+    """Write one micro-batch's output to a fresh attempt folder and commit it.  A replayed batch
+    writes another attempt with the same content; readers take one per batch.  The batches of one
+    ``run`` share a folder of that name.  The commit also notes the largest value of the column
+    ``high``."""
+    folder = f"{f'run={run}/' if run else ''}batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    note = {"batch_id": batch_id, "folder": folder}
     df.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    _create_json(spark, f"{root}/{COMMITS}/{batch_id:012d}-{uuid.uuid4().hex[:12]}.json",
-                 {"batch_id": batch_id, "folder": folder})
+    if high:
+        written = spark.read.schema(df.schema).parquet(f"{root}/{folder}")
+        note["high"] = written.agg(F.max(high).cast("string")).first()[0]
+    _create_json(spark, f"{root}/{COMMITS}/{batch_id:012d}-{uuid.uuid4().hex[:12]}.json", note)
+
+
+def highest_committed(spark: SparkSession, root: str) -> str | None:
+    """The largest value that the commits of all batches have noted."""
+    notes = [_read_json(spark, f"{root}/{COMMITS}/{name}").get("high") for name in _list_commits(spark, root)]
+    return max(filter(None, notes), default=None)
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
@@ -108,7 +119,7 @@ def read_batches(spark: SparkSession, root: str, schema: str, since: int = -1,
     if not folders:
         return spark.createDataFrame([], schema + ", batch_id int")
     df = spark.read.option("basePath", root).parquet(*folders)
-    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("int"))
+    return df.drop("attempt", "run").withColumn("batch_id", F.col("batch_id").cast("int"))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -38,6 +38,31 @@ def test_policy_feed_file_puts_header_first(spark, sf0001, tmp_path):
     assert all(not line.startswith("PL") for line in lines[2:])
 
 
+def test_policy_feed_is_written_in_parallel_and_in_order(spark, sf001, tmp_path):
+    feed, one, many = pf.policy_feed_v2(spark, sf001), str(tmp_path / "one"), str(tmp_path / "many")
+    # Adaptive execution would join the ranges of so small a feed into one file.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pf.export_policy_feed(feed, many, records_per_file=50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    pf.export_policy_feed(feed, one)
+    files = sorted(glob.glob(os.path.join(many, "part-*")))
+    parts = {os.path.basename(path).split("-")[1] for path in files}
+    assert len(parts) > 1 and len(files) > len(parts)
+    assert all(len(open(path, "rb").read().splitlines()) <= 51 for path in files)
+    lines = _text(many).decode().splitlines()
+    assert lines[0].startswith("POLICY-REF,POLICY-PROD,") and lines[1].startswith("PL")
+    refs = [line.split(",")[0] for line in lines[2:]]
+    assert refs == sorted(refs, reverse=True) and len(lines) == feed.count() + 1
+    assert sorted(lines) == sorted(_text(one).decode().splitlines())
+
+
+def test_policy_feed_columns_are_text(spark, sf0001):
+    for feed in (pf.policy_feed_v1(spark, sf0001), pf.policy_feed_v2(spark, sf0001)):
+        assert {kind for _, kind in feed.dtypes} == {"string"}
+
+
 def test_key_list_and_attribute_extract_files(spark, sf0001, tmp_path):
     keys = str(tmp_path / "keys")
     pf.export_policy_key_list(spark, sf0001, keys)

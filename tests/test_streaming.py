@@ -74,6 +74,10 @@ def test_policy_export_sends_each_transaction_once(spark, sf0001):
     g, w = rows_of_spark(got), rows_of_spark(want)
     assert len(g) == len(set(g))
     assert sorted(g) == sorted(w)
+    # One dated folder for each of the two runs, and the latest creation time on record.
+    runs = [name for name in os.listdir(f"{out}/runs") if name.startswith("run=")]
+    assert len(runs) == 2 and all(name[4:12].isdigit() for name in runs)
+    assert policy_export.last_exported_time(spark, out) == want.agg(F.max("exported_time")).first()[0]
 
 
 def test_triangle_upsert_matches_batch_and_is_rerunnable(spark, sf0001):
