@@ -62,3 +62,12 @@ def test_feed_windows_share_one_sort(spark, sf001, static_plans, feed):
     plan = _plan(feed(spark, sf001))
     window_sorts = [line for line in plan.splitlines() if "Sort [" in line and "ASC NULLS FIRST" in line]
     assert len(window_sorts) == 1, window_sorts
+
+
+def test_listed_claims_reach_the_ledger_scan(spark, sf001, static_plans):
+    keys = spark.createDataFrame([("12",), ("000000345",), ("1234567890",)], "claim_number string")
+    for claims in (["000000012", "345", "1234567890"], keys):
+        plan = _plan(reserving.motor_reserving_feed(spark, sf001, claims=claims))
+        scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "status_id" in line)
+        pushed = scan.split("PushedFilters: [")[1]
+        assert "In(claim_number, [" in pushed and "000000012" in pushed and "1234567890" in pushed

@@ -100,3 +100,16 @@ def test_one_event_option_on_line_level_jobs(spark, sf001):
         base.groupBy("txn_id", "claim_number", "loss_date").count().where("count > 1").count()
     assert single.select("txn_id").distinct().count() == base.select("txn_id").distinct().count()
     assert rs.weather_claim_detail(spark, sf001, one_event=True).count() == rs.weather_claim_detail(spark, sf001).count()
+
+
+def test_listed_claims_are_found_with_and_without_zeros(spark, sf001, monkeypatch):
+    from lossframe.functions import pad_claim_key
+    t = rs.Tables(spark, sf001)
+    keys = t.claim_hist.select("claim_number").distinct().orderBy("claim_number").limit(200)
+    listed = [row.claim_number for row in keys.collect()]
+    want = t.claim_txn.where(pad_claim_key("claim_number").isin(listed)).count()
+    assert want > t.claim_txn.where(F.col("claim_number").isin(listed)).count()
+    assert rs.restrict_claims(t, listed).claim_txn.count() == want
+    assert rs.restrict_claims(t, keys).claim_txn.count() == want
+    monkeypatch.setattr(rs, "LISTED_CLAIMS", 10)
+    assert rs.restrict_claims(t, keys).claim_txn.count() == want
