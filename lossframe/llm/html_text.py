@@ -8,8 +8,9 @@ head without an end tag ends where the first text or element of the body stands.
 paragraphs and headings stand apart by an empty line, list items get a bullet or number and their
 depth's indent, and the columns of a table are aligned.
 
-A null or empty page has an empty text.  Broken markup never fails: stray closings are ignored, and
-what is still open at the end is closed.
+A null or empty page has an empty text.  Broken markup never fails: stray closings are ignored, a tag whose
+quotes do not close ends at the next ``>``, and what is still open at the end is closed.  The time that a page
+takes grows with its length, however deep its elements lie.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from lossframe.llm.tables import read_table
 #: Up to so many characters a table column is padded; longer cells stick out but stay whole.
 COLUMN_WIDTH = 40
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+MARKUP = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+UNQUOTED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -56,23 +59,26 @@ class _Flow:
     """The lines of a page, or of one table cell."""
 
     def __init__(self):
-        self.lines, self.line, self.gap, self.indent, self.mark = [], "", 0, 0, ""
+        # The line being written is kept in parts, so that adding to a long one costs no more.
+        self.lines, self.parts, self.gap, self.indent, self.mark = [], [], 0, 0, ""
 
     def write(self, text: str, as_is: bool = False) -> None:
         if as_is:
             for i, part in enumerate(text.expandtabs(8).split("\n")):
                 if i:
                     self.end_line(keep=True)
-                self.line += part
+                if part:
+                    self.parts.append(part)
             return
         text = SPACES.sub(" ", text)
-        if not self.line or self.line.endswith(" "):
+        if not self.parts or self.parts[-1].endswith(" "):
             text = text.lstrip(" ")
-        self.line += text
+        if text:
+            self.parts.append(text)
 
     def end_line(self, gap: int = 0, keep: bool = False) -> None:
         """Finishes the line; the next one comes after ``gap`` empty ones."""
-        line, self.line = self.line.rstrip(), ""
+        line, self.parts = "".join(self.parts).rstrip(), []
         if line or keep:
             if self.lines:
                 self.lines += [""] * self.gap
@@ -107,9 +113,14 @@ class _Page:
     """Open elements as (name, hidden), and the flow that each open table and cell writes to."""
 
     def __init__(self):
-        self.open, self.hidden, self.pre, self.drawings = [], 0, 0, 0
+        self.open, self.hidden, self.pre = [], 0, 0
+        self.depths: dict[str, list[int]] = {}
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
+    def last(self, *names: str) -> int:
+        """How deep the innermost open element of these names lies; -1 if none is open."""
+        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=-1)
+
     def write(self, text: str, as_is: bool = False) -> None:
         if self.hidden and text.strip(" \t\n\r\f"):
             self.end_head()
@@ -127,20 +138,17 @@ class _Page:
     def start(self, name: str, attributes: str) -> None:
         if self.hidden and name not in IN_HEAD:
             self.end_head()
-        drawn = self.drawings > 0 and next((opened for opened, _ in reversed(self.open) if opened in ("svg", "math", "foreignobject")), "") in ("svg", "math")
+        drawn = self.last("svg", "math") > self.last("foreignobject")
         if (drawn or name in ("svg", "math")) and attributes.endswith("/"):
             return
         if name in ("td", "th") and self.tables and not self.hidden:
-            if next((opened for opened, _ in reversed(self.open) if opened in ("tr", "table")), "tr") == "table":
+            if self.last("table") > self.last("tr"):
                 self.start("tr", "")
         if name in CLOSES:
             closed, fence = CLOSES[name]
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in closed:
-                    self.close_to(i)
-                    if name not in ("tr", "thead", "tbody", "tfoot"):
-                        break
-                elif self.open[i][0] in fence:
+            while (depth := self.last(*closed)) > self.last(*fence):
+                self.close_to(depth)
+                if name not in ("tr", "thead", "tbody", "tfoot"):
                     break
         style = STYLE.search(attributes) if attributes else None
         hidden = name in INVISIBLE or drawn and name in UNDRAWN or bool(attributes) and bool(
@@ -149,8 +157,8 @@ class _Page:
             if name in ("br", "hr") and not self.hidden and not hidden:
                 self.flows[-1].end_line(keep=name == "br")
             return
+        self.depths.setdefault(name, []).append(len(self.open))
         self.open.append((name, hidden))
-        self.drawings += name in ("svg", "math")
         self.hidden += hidden
         if self.hidden:
             return
@@ -179,17 +187,15 @@ class _Page:
             self.flows.append(_Flow())
 
     def end(self, name: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == name:
-                return self.close_to(i)
-            if self.open[i][0] in ("td", "th", "table") and name not in ("tr", "thead", "tbody", "tfoot", "table", "body", "html"):
-                return None
-        return None
+        across = name in ("tr", "thead", "tbody", "tfoot", "table", "body", "html")
+        depth = self.last(name)
+        if depth >= 0 and (across or depth >= self.last("td", "th", "table")):
+            self.close_to(depth)
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             name, hidden = self.open.pop()
-            self.drawings -= name in ("svg", "math")
+            self.depths[name].pop()
             if self.hidden:
                 self.hidden -= hidden
                 continue
@@ -216,12 +222,21 @@ class _Page:
 def visible_text(page: str | None) -> str:
     """The text that a reader of the page sees."""
     page, state, at = page or "", _Page(), 0
-    while tag := TAG.search(page, at):
-        if tag.start() > at:
-            state.write(page[at:tag.start()])
-        at, name = tag.end(), (tag[2] or "").lower()
-        if not name:
+    last = page.rfind(">")
+    while found := MARKUP.search(page, at):
+        if found[0] != "<!--" and found.start() > last:
+            break
+        if found.start() > at:
+            state.write(page[at:found.start()])
+        if found[0] == "<!--":
+            end = page.find("-->", found.end())
+            at = len(page) if end < 0 else end + 3
+            continue
+        if found[0] in ("<!", "<?"):
+            at = page.index(">", found.start()) + 1
             continue
+        tag = TAG.match(page, found.start()) or UNQUOTED_TAG.match(page, found.start())
+        at, name = tag.end(), tag[2].lower()
         if tag[1]:
             state.end(name)
             continue

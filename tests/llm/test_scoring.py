@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -110,3 +111,11 @@ def test_text_of_drawings_and_formulas():
     assert visible_text(f"<p>see {drawing}, end") == "see one two, end"
     formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>"
     assert visible_text(f"so {formula}.<desc>kept</desc>") == "so x=1.kept"
+
+
+def test_long_and_deep_pages_take_time_by_length():
+    for part in ("<a ", "<div>", "<b>x</b>", "<svg><g>", "<p><table><div>", "<a '", "<td>", '<i title="> '):
+        page = part * (1_000_000 // len(part))
+        start = time.process_time()
+        visible_text(page)
+        assert time.process_time() - start < 30, part
