@@ -172,8 +172,9 @@ def decline_rule_predicates() -> list[tuple[str, Column]]:
     ]
 
 
-def rule_hits_of(t: Tables) -> DataFrame:
-    """Every (quote_reference, created_time, rule_code) whose rule fires.
+def rule_hits_of(t: Tables, quotes: DataFrame | None = None) -> DataFrame:
+    """Every (quote_reference, created_time, rule_code) whose rule fires on the given ``quotes``,
+    or on all.
 
     All twenty predicates are evaluated in one projection; ``array_compact`` keeps the codes
     that fired and ``explode`` emits one row each, so the work is a single narrow stage plus
@@ -181,7 +182,8 @@ def rule_hits_of(t: Tables) -> DataFrame:
     """
     props = t.risk_property.select(F.col("property_id").alias("_p"), "bedrooms", "bathrooms",
                                    "property_type", "self_contained", "roof_type", "wall_type")
-    df = distinct_extractions(t.quote_fact).join(props, F.col("quote_property_id") == F.col("_p"), "left")
+    quotes = t.quote_fact if quotes is None else quotes
+    df = distinct_extractions(quotes).join(props, F.col("quote_property_id") == F.col("_p"), "left")
     codes = F.array_compact(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(code))
                                       for code, p in decline_rule_predicates()]))
     return (df.select("quote_reference", "created_time", F.explode(codes).alias("rule_code"))
@@ -237,9 +239,7 @@ def decline_rule_agreement_of(t: Tables) -> DataFrame:
     recorded = (declined.join(rules, F.col("rule_group_id") == F.col("_g"))
                 .select("quote_reference", "created_time", "rule_code").distinct()
                 .withColumn("recorded", F.lit(True)))
-    keys = declined.select("quote_reference", "created_time").distinct()
-    recomputed = (rule_hits_of(t).join(keys, ["quote_reference", "created_time"], "left_semi")
-                  .withColumn("recomputed", F.lit(True)))
+    recomputed = rule_hits_of(t, declined).withColumn("recomputed", F.lit(True))
     both = recorded.join(recomputed, ["quote_reference", "created_time", "rule_code"], "full_outer")
     r = F.coalesce(F.col("recorded"), F.lit(False))
     c = F.coalesce(F.col("recomputed"), F.lit(False))
