@@ -72,11 +72,19 @@ def first_deliveries(claim_txn: DataFrame) -> DataFrame:
 def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, table_dir: str) -> DataFrame:
     """Apply the loads of ``claim_txn`` that are new since the last run and return the triangle.
 
+    Each commit notes how many lines every load date had.  Where an earlier date has more now, lines
+    of it arrived late, and all loads from that date on are applied again.
+
     A stop before the cells are committed leaves the old ones in force; the line ids of that run
     are then written again, and only ids of loads before the newest applied date are ever used.
     """
     cells_dir, ids_dir = f"{table_dir}/cells", f"{table_dir}/lines"
-    through = committed_meta(spark, cells_dir).get("applied_through")
+    applied = committed_meta(spark, cells_dir)
+    through = applied.get("applied_through")
+    by_date = claim_txn.where("loaded_at is not null").groupBy(F.to_date("loaded_at").cast("string").alias("day")).count()
+    loads = {row["day"]: row["count"] for row in by_date.collect()}
+    if through and "loads" in applied:
+        through = min([through, *(day for day, lines in loads.items() if lines > applied["loads"].get(day, 0))])
     since = dt.date.fromisoformat(through) if through else None
     pending = claim_txn if since is None else claim_txn.where(F.col("loaded_at") >= timestamp_at(since))
     lines = first_deliveries(pending)
@@ -90,7 +98,7 @@ def apply_loads(spark: SparkSession, claim_txn: DataFrame, cal_day: DataFrame, t
         cells = _cells_of(lines, cal_day, [*CELL, "load_date"])
         if since is not None:
             cells = cells.unionByName(read_committed(spark, cells_dir).where(F.col("load_date") < F.lit(since)))
-        commit_new_version(spark, cells, cells_dir, {"applied_through": last.isoformat()})
+        commit_new_version(spark, cells, cells_dir, {"applied_through": last.isoformat(), "loads": loads})
     lines.unpersist()
     return read_triangle(spark, table_dir)
 

@@ -177,3 +177,15 @@ def test_versions_microseconds_apart_are_two(spark, sf0001):
     one = Tables(spark, sf0001).claim_hist.where("retired_flag = 0").limit(1)
     two = one.unionByName(one.withColumn("scd_start", F.col("scd_start") + F.expr("interval 100 microseconds")))
     assert claim_merge.claim_table_batch(two).first()["versions"] == 2
+
+
+def test_a_load_that_lands_late_is_applied(spark, sf0001):
+    t = Tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = [row[0] for row in t.claim_txn.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").collect()]
+    late = F.to_date("loaded_at") == F.lit(days[len(days) // 2])
+    before = triangle_upsert.apply_loads(spark, t.claim_txn.where(~late), t.cal_day, root)
+    want = sorted(rows_of_spark(triangle_upsert.incremental_triangle_batch(t.claim_txn, t.cal_day)))
+    assert sorted(rows_of_spark(before)) != want
+    for _ in range(2):
+        assert sorted(rows_of_spark(triangle_upsert.apply_loads(spark, t.claim_txn, t.cal_day, root))) == want
