@@ -169,8 +169,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     copies = stored(copies.filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"), "copied-lines")
 
     members = firsts.select("first.*").withColumn("group", F.explode(F.array("group", "other_group"))).drop("other_group")
-    large = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "size", *PARITY)).alias("first"))
-    large = stored(large.filter(F.col("n") > LARGE_GROUP).select("group", "first.*"), "large-groups")
+    # Counting moves only the groups' keys; the entries of small groups never move.
+    large = stored(members.groupBy("group").count().filter(F.col("count") > LARGE_GROUP).select("group"), "large-groups")
+    members = stored(members.join(large, "group"), "large-group-members")
+    large = members.groupBy("group").agg(F.min(F.struct("doc_id", "line", "size", *PARITY)).alias("first")).select("group", "first.*")
     settled = matched(members.alias("x").join(large.alias("y"), (F.col("x.group") == F.col("y.group")) & possible).select(*pair))
 
     # The size is negative where an entry is known to repeat another.
