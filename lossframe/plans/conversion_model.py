@@ -57,21 +57,23 @@ def quote_features(t: Tables) -> DataFrame:
 
 
 def conversion_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     inputs = NUMERIC + [f"{c}_missing" for c in NUMERIC] + [f"{c}_vec" for c in CATEGORICAL] + ["declined"]
     asm = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                             elasticNetParam=0.0, standardization=True, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, asm, lr])
+    return Pipeline(stages=[idx, ohe, asm, lr])
 
 
 def quote_conversion_scores(t: Tables, split: dt.datetime = SPLIT) -> DataFrame:
     feats = quote_features(t)
-    train = feats.where(F.col("created_time") < timestamp_at(split))
+    # Indexing and every step of the fit read the training features, so they are kept until it ends.
+    train = feats.where(F.col("created_time") < timestamp_at(split)).persist()
     score = feats.where(F.col("created_time") >= timestamp_at(split))
     model = conversion_pipeline().fit(train)
+    train.unpersist()
     return model.transform(score).select(
         "quote_reference", vector_to_array("probability")[1].alias("p_convert"))
 

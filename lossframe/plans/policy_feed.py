@@ -58,7 +58,7 @@ def eligible_core(t: Tables, system: str = DEFAULT_SYSTEM) -> DataFrame:
     return df
 
 
-def _with_primary_and_property(df: DataFrame, t: Tables) -> DataFrame:
+def with_primary_and_property(df: DataFrame, t: Tables) -> DataFrame:
     holder = t.policy_holder.where(F.col("holder_type") == "Primary Holder").select(
         F.col("holder_id").alias("_hid"), "title", "first_name", "last_name", "date_of_birth",
         "home_phone", "work_phone", "mobile_phone", "email", "vulnerable_ind")
@@ -73,7 +73,7 @@ def eligible_policy_transactions(spark: SparkSession, data_dir: str,
                                  system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Eligible transactions joined to brand, calendar roles, primary holder and property."""
     t = Tables(spark, data_dir)
-    df = _with_primary_and_property(eligible_core(t, system), t)
+    df = with_primary_and_property(eligible_core(t, system), t)
     # Holder columns, the id included, come from the matched primary-holder row.
     return df.select("policy_number", "policy_sequence", "brand_code", "coverage_product",
                      "transaction_type", "cancel_reason_id", F.col("_hid").alias("holder_id"),
@@ -239,7 +239,7 @@ def policy_feed(t: Tables, run_ts: dt.datetime, version: int, system: str = DEFA
     # Repeated transaction rows are identical copies and the detail records are distinct,
     # so copies are collapsed (map-side) before the holder and property joins; the control
     # header below still counts every eligible row.
-    tx = _with_primary_and_property(core.dropDuplicates(["policy_number", "policy_sequence"]), t)
+    tx = with_primary_and_property(core.dropDuplicates(["policy_number", "policy_sequence"]), t)
     codes = transaction_code_columns(F.col("transaction_type"), F.col("cancel_reason_id"),
                                      F.col("coverage_product"))
     scheme = brand_scheme_columns(F.col("brand_code"), F.col("coverage_product"), brand_codes, rules)

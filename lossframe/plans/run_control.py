@@ -9,30 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossframe.functions import RUN_AS_OF, as_of_month_start, month_start, pad_claim_key
-from lossframe.functions.core import dev_period, timestamp_at
+from lossframe.functions.core import dev_period
+from lossframe.operators.classify import event_peril
 from lossframe.operators.ledger import MONEY, submitted_lines
+from lossframe.operators.snapshots import latest_flagged_batch, live_claim_versions
 from lossframe.plans.ledger_reports import signed_ledger
 from lossframe.sources import Tables
 
 COST_TYPES = ("Payment", "Reserve", "Recovery", "RecoveryReserve")
 
-# The claim causes that belong to each event peril.
-EVENT_CAUSES = {
-    "FLOOD": ["Flood"],
-    "STORM": ["Storm"],
-    "EOW": ["Escape of Water", "Escape of Oil", "Accidental Discharge of Sprinklers",
-            "Leakage Beverage", "Leakage Fuel", "Loss of Oil or Metered Water"],
-}
 
-
-def _live_claims(claim_hist: DataFrame, as_of: dt.date) -> DataFrame:
-    """Claim versions live at the start of ``as_of``'s month, without withdrawn and draft ones."""
-    start = timestamp_at(as_of_month_start(as_of))
-    return claim_hist.where((F.col("retired_flag") == 0) & (F.col("claim_state") != "Draft")
-                            & (F.col("scd_start") < start) & (F.col("scd_end") >= start))
-
-
-def _transaction_days(cal_day: DataFrame) -> DataFrame:
+def transaction_days(cal_day: DataFrame) -> DataFrame:
     return F.broadcast(cal_day.select(F.col("date_id").alias("transaction_date_id"),
                                       F.col("cal_date").alias("transaction_date")))
 
@@ -48,12 +35,12 @@ def reconciliation_of(claim_txn: DataFrame, claim_hist: DataFrame, cal_day: Data
     key = F.when(F.col("book") == "motor", pad_claim_key("claim_number")).otherwise(F.col("claim_number"))
     # Lines are counted per claim before they meet the claim history, so that a claim with a
     # large share of the ledger joins as a few rows.
-    per_claim = (claim_txn.join(_transaction_days(cal_day), "transaction_date_id", "left")
+    per_claim = (claim_txn.join(transaction_days(cal_day), "transaction_date_id", "left")
                  .select("book", "amount", line_outcome.alias("line_outcome"), has_value.alias("has_value"), key.alias("key"))
                  .withColumn("key", F.when(F.col("line_outcome").isNull(), F.col("key")))
                  .groupBy("book", "line_outcome", "has_value", "key")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")))
-    versions = (_live_claims(claim_hist, as_of).distinct().groupBy(F.col("claim_number").alias("key"))
+    versions = (live_claim_versions(claim_hist, as_of).groupBy(F.col("claim_number").alias("key"))
                 .agg(F.count(F.lit(1)).alias("versions")))
     outcome = (F.when(F.col("line_outcome").isNotNull(), F.col("line_outcome"))
                .when(F.col("versions").isNull(), "no_claim").when(F.col("versions") > 1, "doubled")
@@ -101,19 +88,14 @@ def reserving_run_restatements(spark: SparkSession, data_dir: str, as_of: dt.dat
 
 def event_costs_of(claim_txn: DataFrame, claim_hist: DataFrame, cal_day: DataFrame,
                    event_list: DataFrame, as_of: dt.date) -> DataFrame:
-    newest = F.max("processed_ts").over(Window.partitionBy(F.lit(1)))
-    events = (event_list.withColumn("newest", newest)
-              .where((F.col("processed_ts") == F.col("newest")) & (F.col("event_flag") == "Y"))
-              .select("peril", "event_name", "start_date", "end_date"))
+    events = latest_flagged_batch(event_list).select("peril", "event_name", "start_date", "end_date")
     amount = lambda cost_type: F.sum(F.when(F.col("cost_type") == cost_type, F.col("amount")))
     claims = (submitted_lines(claim_txn).where(F.col("book") == "property")
-              .join(_transaction_days(cal_day), "transaction_date_id")
+              .join(transaction_days(cal_day), "transaction_date_id")
               .where(F.col("transaction_date") < F.lit(as_of_month_start(as_of)))
               .groupBy("claim_number", "loss_date_id")
               .agg(amount("Payment").alias("paid"), amount("Reserve").alias("outstanding")))
-    cause = F.col("loss_cause_description")
-    peril = F.coalesce(*[F.when(cause.isin(causes), name) for name, causes in EVENT_CAUSES.items()])
-    perils = (_live_claims(claim_hist, as_of).select("claim_number", peril.alias("peril"))
+    perils = (live_claim_versions(claim_hist, as_of).select("claim_number", event_peril(F.col("loss_cause_description")).alias("peril"))
               .where(F.col("peril").isNotNull()).distinct())
     losses = F.broadcast(cal_day.select(F.col("date_id").alias("loss_date_id"), F.col("cal_date").alias("loss_date")))
     costs = (claims.join(perils, "claim_number").join(losses, "loss_date_id")

@@ -4,6 +4,9 @@ The table keeps, per claim, the newest non-retired version (largest ``scd_start`
 to the smallest ``claim_state``, nulls first) and a side table of distinct version ids, so
 the version count stays exact whatever the batch split or order.  Both merges are
 idempotent: reapplying a batch selects the same best version and adds no new ids.
+
+Both tables are kept in buckets by a hash of the claim number.  A batch reads and writes only the
+buckets that its claims fall in, so its cost follows the batch where buckets outnumber its claims.
 """
 
 from __future__ import annotations
@@ -11,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossframe.streaming.tables import commit_new_version, read_committed
+from lossframe.streaming.tables import commit_parts, read_parts
 
 KEPT = ["claim_state", "loss_cause_description", "business_code", "scd_start", "scd_end"]
+#: A table must always be merged into with the number of buckets that it was begun with.
+BUCKETS = 64
 
 
 def _version_id(df: DataFrame) -> DataFrame:
@@ -36,25 +41,27 @@ def best_versions(versions: DataFrame) -> DataFrame:
         "claim_number", *[F.col(f"k.{c}").alias(c) for c in KEPT])
 
 
-def merge_claim_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge one batch of claim_hist rows into the table and return the committed table."""
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("claim_number"), F.lit(buckets)).cast("int"))
+
+
+def merge_claim_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> DataFrame | None:
+    """Merge one batch of claim_hist rows into the table and return the committed table (none while
+    no batch has had a live version)."""
     cur_dir, ids_dir = f"{table_dir}/current", f"{table_dir}/version_ids"
     fresh = _version_id(batch.where(F.col("retired_flag") == 0).distinct())
-    current = read_committed(spark, cur_dir)
-    ids_now = read_committed(spark, ids_dir)
-    candidates = fresh.select("claim_number", *KEPT)
-    if current is not None:
-        candidates = candidates.unionByName(current.select("claim_number", *KEPT))
-    ids = fresh.select("claim_number", "version_id")
-    if ids_now is not None:
-        ids = ids.unionByName(ids_now)
-    ids = ids.distinct()
-    commit_new_version(spark, ids, ids_dir)
-    ids = read_committed(spark, ids_dir)
-    counts = ids.groupBy("claim_number").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-    table = best_versions(candidates).join(counts, "claim_number")
-    commit_new_version(spark, table, cur_dir)
-    return read_committed(spark, cur_dir)
+    touched = [row.bucket for row in _with_bucket(fresh, buckets).select("bucket").distinct().collect()]
+    if touched:
+        current, ids_now = read_parts(spark, cur_dir, touched), read_parts(spark, ids_dir, touched)
+        candidates, ids = fresh.select("claim_number", *KEPT), fresh.select("claim_number", "version_id")
+        if current is not None:
+            candidates = candidates.unionByName(current.select("claim_number", *KEPT))
+        if ids_now is not None:
+            ids = ids.unionByName(ids_now)
+        commit_parts(spark, _with_bucket(ids.distinct(), buckets), ids_dir, "bucket", touched)
+        counts = read_parts(spark, ids_dir, touched).groupBy("claim_number").agg(F.count(F.lit(1)).cast("int").alias("versions"))
+        commit_parts(spark, _with_bucket(best_versions(candidates).join(counts, "claim_number"), buckets), cur_dir, "bucket", touched)
+    return read_parts(spark, cur_dir)
 
 
 def claim_table_batch(claim_hist: DataFrame) -> DataFrame:

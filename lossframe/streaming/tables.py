@@ -79,6 +79,26 @@ def commit_new_version(spark: SparkSession, df: DataFrame, root: str, meta: dict
     return version
 
 
+def read_parts(spark: SparkSession, root: str, values: list | None = None) -> DataFrame | None:
+    """The committed parts of a table kept in parts: all of them, or those of the given values."""
+    meta = committed_meta(spark, root)
+    folders = [f"{root}/{folder}" for value, folder in meta.get("parts", {}).items()
+               if values is None or value in map(str, values)]
+    return spark.read.schema(meta["columns"]).parquet(*folders) if folders else None
+
+
+def commit_parts(spark: SparkSession, df: DataFrame, root: str, column: str, values: list) -> None:
+    """Replace the parts of the given ``values`` of ``column`` by the rows of ``df``, which has no
+    others.  One commit names every part's newest folder; the other parts are not written again."""
+    meta = committed_meta(spark, root)
+    version = meta.get("version", 0) + 1
+    folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(f"{root}/{folder}")
+    parts = meta.get("parts", {}) | {str(value): f"{folder}/{column}={value}" for value in values}
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in df.drop(column).dtypes)
+    _create_json(spark, f"{root}/{COMMITS}/{version:08d}.json", {"version": version, "parts": parts, "columns": columns})
+
+
 # --- per-batch outputs of a stream ------------------------------------------------------------
 
 def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int, run: str = "",

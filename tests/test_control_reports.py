@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql.types import StructType
 
-from lossframe.plans import portfolio, projection_checks, result_sql, run_control
+from lossframe.plans import claim_monitoring, feed_exceptions, portfolio, projection_checks, result_sql, run_control
 from lossframe.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows, duck
 
@@ -16,6 +16,10 @@ REPORTS = {
     "ledger_feed_reconciliation": run_control.ledger_feed_reconciliation,
     "reserving_run_restatements": run_control.reserving_run_restatements,
     "event_cost_report": run_control.event_cost_report,
+    "claim_inventory_by_month": claim_monitoring.claim_inventory_by_month,
+    "case_reserve_accuracy": claim_monitoring.case_reserve_accuracy,
+    "unlisted_event_candidates": claim_monitoring.unlisted_event_candidates,
+    "policy_feed_exceptions": feed_exceptions.policy_feed_exceptions,
 }
 
 

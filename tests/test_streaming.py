@@ -10,6 +10,7 @@ from lossframe.sources import Tables
 from lossframe.sources.tables import SCHEMAS
 from lossframe.streaming import claim_merge, claim_positions, decline_counts, policy_export
 from lossframe.streaming import triangle_upsert
+from lossframe.streaming.tables import committed_meta
 from tests.oracle import rows_of_spark
 
 
@@ -100,6 +101,19 @@ def test_claim_merge_any_split_and_rerun(spark, sf0001):
     assert sorted(rows_of_spark(table)) == sorted(rows_of_spark(want.select(*table.columns)))
 
 
+def test_claim_merge_writes_only_the_buckets_it_touches(spark, sf0001):
+    hist = Tables(spark, sf0001).claim_hist
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    claim_merge.merge_claim_batch(spark, hist, root)
+    before = committed_meta(spark, f"{root}/current")["parts"]
+    claim = hist.where("retired_flag = 0 and claim_number is not null").first()["claim_number"]
+    claim_merge.merge_claim_batch(spark, hist.where(F.col("claim_number") == claim), root)
+    table = claim_merge.merge_claim_batch(spark, hist.limit(0), root)
+    after = committed_meta(spark, f"{root}/current")["parts"]
+    assert len(before) > 1 and sum(after[bucket] != folder for bucket, folder in before.items()) == 1
+    assert sorted(rows_of_spark(table)) == sorted(rows_of_spark(claim_merge.claim_table_batch(hist).select(*table.columns)))
+
+
 def test_triangle_upsert_applies_new_loads_incrementally(spark, sf0001):
     import datetime as dt
     t = Tables(spark, sf0001)
