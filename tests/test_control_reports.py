@@ -63,3 +63,14 @@ def test_standard_error_of_a_worked_triangle(small_ledger):
     assert rows[2025].ultimate == pytest.approx(ultimate)
     assert rows[2025].standard_error == pytest.approx(
         ultimate * (variance / first ** 2 * (1 / 100 + 1 / 300)) ** 0.5, abs=0.006)
+
+
+def test_inventory_of_a_claim_that_reopens_after_a_quiet_month(spark):
+    """A made-up claim: open in January, closed from February, reopened in April, withdrawn in May."""
+    states = [("Open", (1, 10), (2, 5)), ("Closed", (2, 5), (4, 20)), ("Reopened", (4, 20), (5, 3))]
+    rows = [("motor", "1", state, 0, dt.datetime(2026, *begin), dt.datetime(2026, *end)) for state, begin, end in states]
+    hist = spark.createDataFrame(rows + rows[:1], "book string, claim_number string, claim_state string, "
+                                 "retired_flag int, scd_start timestamp, scd_end timestamp")
+    got = claim_monitoring.claim_inventory_of(hist, dt.date(2026, 7, 15)).orderBy("month").collect()
+    assert [(r.month.month, r.opened, r.reopened, r.closed, r.open_claims) for r in got] == [
+        (1, 1, 0, 0, 1), (2, 0, 0, 1, 0), (3, 0, 0, 0, 0), (4, 0, 1, 0, 1), (5, 0, 0, 1, 0), (6, 0, 0, 0, 0)]
