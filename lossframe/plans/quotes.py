@@ -48,7 +48,7 @@ def _quote_report(t: Tables, converted: bool, channel: str, postcodes: Sequence[
                   since: int) -> DataFrame:
     q = t.quote_fact.alias("q")
     ch = F.broadcast(t.channel.where(F.col("channel_code") == channel).select(F.col("channel_id").alias("_cid")))
-    props = t.risk_property.where(F.col("postcode").isNotNull())
+    props = t.risk_property.where(F.col("postcode").isNotNull()).hint("merge")
     if postcodes is not None:
         props = props.where(F.col("postcode").isin(list(postcodes)))
     accepted = F.col("q.accepts_policy_number")
@@ -108,7 +108,8 @@ def decline_reasons_of(t: Tables) -> DataFrame:
     rules = F.broadcast(t.uw_rule_group.select(F.col("rule_group_id").alias("_g"), "rule_code",
                                                "rule_description"))
     ch = F.broadcast(t.channel.select(F.col("channel_id").alias("_c"), "channel_code", "sub_channel_code"))
-    props = t.risk_property.select(F.col("property_id").alias("_p"), "postcode")
+    # Two narrow columns look small enough to broadcast long after their rows outgrow one machine.
+    props = t.risk_property.select(F.col("property_id").alias("_p"), "postcode").hint("merge")
     ttype = None
     for k, v in TRANSACTION_TYPE_NAMES.items():
         ttype = F.when(F.col("transaction_type_id") == k, v) if ttype is None else ttype.when(

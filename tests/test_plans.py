@@ -52,6 +52,11 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001, static_plans):
         assert unused not in scan.split("ReadSchema:")[1]
 
 
+@pytest.mark.parametrize("report", [quotes.decline_reasons, quotes.accepted_quotes, quotes.unconverted_quotes])
+def test_the_property_table_is_never_broadcast(spark, sf001, static_plans, report):
+    assert "SortMergeJoin [quote_property_id" in _plan(report(spark, sf001))
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf001, static_plans):
     plan = _plan(ledger_reports.top_claims_by_incurred(spark, sf001))
     assert "WindowGroupLimit" in plan
