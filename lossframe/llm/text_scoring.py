@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lossframe.llm import token_arrays as ta
 from lossframe.llm.language_id import held_out
-from lossframe.llm.tables import read_table
+from lossframe.llm.tables import read_table, stored
 from lossframe.session import checkpoint_root
 
 #: Context lengths in bytes, one predictor each; 7 at most.
@@ -293,47 +293,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(
         (top.column("token").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order], *_most_frequent(events)))
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, with the sums of what is looked up in place, and one for each of its other tokens."""
         for batch in batches:
             for (_, data, bounds), (rows, owners, tokens) in zip(ta.text_slices(batch), _tokens(batch)):
-                owners = np.concatenate([owners, np.repeat(np.arange(len(rows)), np.diff(bounds))])
                 keys = _context_keys(data, bounds)
-                left = ~np.concatenate([_found(*shared.value[:2], tokens)[0], _found(*shared.value[2:], keys)[0]])
-                tokens = np.concatenate([tokens, keys])
-                order = np.lexsort((tokens[left], owners[left]))
-                owners, tokens = owners[left][order], tokens[left][order]
+                found, times = _found(*shared.value[:2], tokens)
+                common, values = _found(*shared.value[2:], keys)
+                logs = np.where(found, np.log10(times + 1.0), 0.0)
+                running = np.concatenate([[0.0], np.cumsum(np.where(common, values, 0.0))])
+                sums = [pa.array(np.diff(bounds), pa.int64()), pa.array(np.bincount(owners, minlength=len(rows)), pa.int64()),
+                        pa.array(np.bincount(owners, found, minlength=len(rows)).astype(np.int64)),
+                        pa.array(np.bincount(owners, logs, minlength=len(rows))), pa.array(running[bounds[1:]] - running[bounds[:-1]])]
+                none = [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.int32())]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("version"), *none, *sums], columns)
+                owners = np.concatenate([owners[~found], np.repeat(np.arange(len(rows)), np.diff(bounds))[~common]])
+                tokens = np.concatenate([tokens[~found], keys[~common]])
+                order = np.lexsort((tokens, owners))
+                owners, tokens = owners[order], tokens[order]
                 new = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (tokens[1:] != tokens[:-1])])[:len(tokens)])
                 picked = pa.array(owners[new])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(picked), rows.column("version").take(picked), pa.array(tokens[new].view(np.int64)),
-                     pa.array(np.diff(np.append(new, len(tokens))), pa.int32())], ["doc_id", "version", "token", "times"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slices = zip(ta.text_slices(batch), _tokens(batch))
-            for (rows, data, bounds), (_, owners, tokens) in slices:
-                common, values = _found(*shared.value[2:], _context_keys(data, bounds))
-                values = np.where(common, values, 0.0)
-                running = np.concatenate([[0.0], np.cumsum(values)])
-                found, times = _found(*shared.value[:2], tokens)
-                logs = np.where(found, np.log10(times + 1.0), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("version"), pa.array(np.diff(bounds), pa.int64()),
-                     pa.array(np.bincount(owners, minlength=len(rows)), pa.int64()),
-                     pa.array(np.bincount(owners, found, minlength=len(rows)).astype(np.int64)),
-                     pa.array(np.bincount(owners, logs, minlength=len(rows))), pa.array(running[bounds[1:]] - running[bounds[:-1]])],
-                    ["doc_id", "version", "n_bytes", "n_tokens", "common", "common_logs", "score"])
+                     pa.array(np.diff(np.append(new, len(tokens))), pa.int32()), *[pa.nulls(len(new), one.type) for one in sums]], columns)
 
     versioned = docs.withColumn("version", F.xxhash64("text"))
     copies = versioned.groupBy("doc_id", "version").agg(F.count("*").alias("copies"))
     values = counts.select("token", F.log10(F.col("n") + 1).alias("value")).union(events.select("token", "value"))
     word = F.col("token") < 0
-    rest = (versioned.mapInArrow(rare, "doc_id long, version long, token long, times int").join(values, "token")
+    sums = "n_bytes long, n_tokens long, common long, common_logs double, score double"
+    columns = ["doc_id", "version", "token", "times", *[one.split()[0] for one in sums.split(", ")]]
+    looked_up = stored(versioned.mapInArrow(look_up, f"doc_id long, version long, token long, times int, {sums}"), "text-tokens")
+    rest = (looked_up.filter("token is not null").select("doc_id", "version", "token", "times").join(values, "token")
             .groupBy("doc_id", "version")
             .agg(F.sum(F.when(word, F.col("times"))).alias("rare"), F.sum(F.when(word, F.col("times") * F.col("value"))).alias("rare_logs"),
                  F.sum(F.when(~word, F.col("times") * F.col("value"))).alias("rare_score")))
     rest = rest.join(copies, _same(rest, copies)).select(rest.doc_id.alias("_id"), rest.version.alias("_version"), "rare", "rare_logs", "rare_score", "copies")
-    scored = versioned.mapInArrow(score, "doc_id long, version long, n_bytes long, n_tokens long, common long, common_logs double, score double")
+    scored = looked_up.filter("token is null").drop("token", "times")
     part = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))
     return (scored.join(rest, scored.doc_id.eqNullSafe(rest._id) & (scored.version == rest._version), "left")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("common") + part("rare")).cast("long").alias("n_known"),

@@ -119,3 +119,8 @@ def test_long_and_deep_pages_take_time_by_length():
         start = time.process_time()
         visible_text(page)
         assert time.process_time() - start < 30, part
+
+
+def test_texts_are_not_read_again_for_the_scores(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "two three")], "doc_id long, text string")
+    assert "MapInArrow" not in score_texts(docs, docs)._jdf.queryExecution().executedPlan().toString()
