@@ -122,10 +122,12 @@ def highest_committed(spark: SparkSession, root: str) -> str | None:
     return max(filter(None, notes), default=None)
 
 
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed folder of every batch id (one attempt per batch)."""
+def committed_batches(spark: SparkSession, root: str, since: int = -1) -> dict[int, str]:
+    """Committed folder of every batch id above ``since`` (one attempt per batch)."""
     out: dict[int, str] = {}
     for name in _list_commits(spark, root):
+        if int(name.split("-")[0]) <= since:
+            continue
         meta = _read_json(spark, f"{root}/{COMMITS}/{name}")
         out.setdefault(int(meta["batch_id"]), meta["folder"])
     return out
@@ -134,8 +136,8 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
 def read_batches(spark: SparkSession, root: str, schema: str, since: int = -1,
                  until: int | None = None) -> DataFrame:
     """Committed batch outputs with ``since < batch_id <= until`` and a ``batch_id`` column."""
-    folders = [f"{root}/{f}" for b, f in committed_batches(spark, root).items()
-               if b > since and (until is None or b <= until)]
+    folders = [f"{root}/{f}" for b, f in committed_batches(spark, root, since).items()
+               if until is None or b <= until]
     if not folders:
         return spark.createDataFrame([], schema + ", batch_id int")
     df = spark.read.option("basePath", root).parquet(*folders)

@@ -170,6 +170,31 @@ def test_lines_of_one_load_count_in_any_batch(spark, sf0001):
         assert got.agg(F.sum("lines")).first()[0] == want
 
 
+def test_positions_need_no_state_store_and_count_each_line_once(spark, sf0001):
+    ledger = Tables(spark, sf0001).claim_txn
+    # Made-up lines of one claim: ids 0 to 2 and a missing id, each of which is delivered again with another amount.
+    lines = ledger.limit(1).crossJoin(spark.range(8).withColumnRenamed("id", "n")).withColumns({
+        "txn_id": F.expr("if(n % 4 = 3, null, n % 4)"), "claim_number": F.lit("1"), "cost_type": F.lit("Payment"),
+        "amount": F.when(F.col("n") < 4, 100).otherwise(7).cast("decimal(20,4)"),
+        "loaded_at": F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, n)")})
+    runs = []
+
+    def start(stream, checkpoint, out):
+        runs.append(claim_positions.run_claim_positions(spark, stream, checkpoint, out))
+        if len(runs) == 2:
+            claim_positions.compact_positions(spark, out)
+
+    parts = [lines.where(F.col("n").isin(ns)).drop("n") for ns in ([0, 4, 3], [1, 7, 5], [4, 2, 7], [0, 6])]
+    out = _deliveries(spark, ledger, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts, start)
+    want = [("000000001", 400, 0, 400, 4)]
+    got = claim_positions.read_positions(spark, out).drop("last_loaded")
+    assert [tuple(row) for row in got.collect()] == want
+    assert all(not progress["stateOperators"] for run in runs for progress in run.recentProgress)
+    # A batch that is replayed after its commit adds nothing.
+    claim_positions._book_batch(spark, out)(parts[3].withColumn("txn_id", F.lit(9).cast("long")), 3)
+    assert [tuple(row) for row in claim_positions.read_positions(spark, out).drop("last_loaded").collect()] == want
+
+
 def test_late_quotes_and_transactions_are_not_lost(spark, sf0001):
     t = Tables(spark, sf0001)
     newest_first = t.quote_fact.withColumn("part", F.year("created_time") % 3)
